@@ -14,10 +14,11 @@ def decode_counters(log: DataFrame, body_col: str = "body") -> DataFrame:
     ``decoded`` when the body is a JSON object; ``event`` is the name as text
     (case kept); ``latency_s`` is a JSON number or null.
     """
-    v = J.parse(F.col(body_col))
-    ok = J.is_object(v)
     keep = [c for c in log.columns if c != body_col]
-    return log.select(
+    parsed = log.select(*keep, J.parse(F.col(body_col)).alias("_v"))
+    v = F.col("_v")
+    ok = J.is_object(v)
+    return parsed.select(
         *keep,
         ok.alias("decoded"),
         F.when(ok, J.any_text(v, "$.evento")).alias("event"),
@@ -32,12 +33,13 @@ def decode_metrics(log: DataFrame, value_col: str = "msg_value", keep_raw: bool
     whatever the session time zone.  A record that does not parse gives six
     nulls; a bad field alone is null.
     """
-    v = J.parse(F.col(value_col))
+    keep = [c for c in log.columns if keep_raw or c != value_col]
+    parsed = log.select(*keep, J.parse(F.col(value_col)).alias("_v"))
+    v = F.col("_v")
     ts_text = J.text(v, "$.timestamp")
     has_zone = ts_text.rlike("(Z|[+-][0-9]{2}:?[0-9]{2})$")
     ts = F.when(has_zone, F.try_to_timestamp(ts_text)).otherwise(F.try_to_timestamp(F.concat(ts_text, F.lit("Z"))))
-    keep = [c for c in log.columns if keep_raw or c != value_col]
-    return log.select(
+    return parsed.select(
         *keep,
         ts.alias("timestamp"),
         J.text(v, "$.query_type").alias("query_type"),

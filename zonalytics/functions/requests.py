@@ -50,8 +50,12 @@ def decode_requests(log: DataFrame, value_col: str = "msg_value", keep_raw: bool
 
     ``ts`` is the envelope's epoch-seconds timestamp as an instant.
     """
-    v = J.parse(F.col(value_col))
-    ok = J.is_object(v, "$.params")
+    keep = [c for c in log.columns if keep_raw or c != value_col]
+    # Parse once into its own column; every field below reads that column.
+    parsed = log.select(*keep, J.parse(F.col(value_col)).alias("_v"))
+    v = F.col("_v")
+    parsed = parsed.select(*keep, "_v", J.is_object(v, "$.params").alias("decoded"))
+    ok = F.col("decoded")
 
     def field(c: Column) -> Column:
         return F.when(ok, c)
@@ -59,13 +63,11 @@ def decode_requests(log: DataFrame, value_col: str = "msg_value", keep_raw: bool
     seconds = field(J.number(v, "$.timestamp"))
     micros = (seconds * F.lit(1_000_000.0)).try_cast("bigint")
     cols = [
-        ok.alias("decoded"),
         field(J.text(v, "$.id")).alias("request_id"),
         F.timestamp_micros(micros).alias("ts"),
         field(J.integer(v, "$.retry_count")).alias("retry_count"),
     ] + [field(J.text(v, f"$.params.{p}")).alias(p) for p in PARAM_NAMES]
-    keep = [c for c in log.columns if keep_raw or c != value_col]
-    return log.select(*keep, *cols)
+    return parsed.select(*keep, "decoded", *cols)
 
 
 def normalize_requests(decoded: DataFrame) -> DataFrame:

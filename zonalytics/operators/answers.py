@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalytics.functions.requests import ANSWERED_TYPES, UNKNOWN_TYPE_ERROR
+from zonalytics.session import cut_lineage
 from zonalytics.operators.zone_queries import (
     DISTRIBUTION_TYPE,
     confidence_profile,
@@ -45,9 +46,9 @@ def _answer_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def compute_answers(params: DataFrame, members: DataFrame, zones: DataFrame) -> DataFrame:
-    """Answer columns for each distinct parameter tuple (_t, _z, _zb, _c, _b)."""
-    profile = confidence_profile(members)
+def compute_answers(params: DataFrame, profile: DataFrame, zones: DataFrame) -> DataFrame:
+    """Answer columns for each distinct parameter tuple (_t, _z, _zb, _c, _b),
+    from the buildings' (zone, confidence) profile."""
     t = F.col("_t")
     thresholds = (
         params.filter(t != "Q5").select(F.col("_z").alias("zone_id"), F.col("_c").alias("threshold"))
@@ -82,9 +83,16 @@ def answer_requests(requests: DataFrame, members: DataFrame, zones: DataFrame) -
     the catalog lacks gives zeros and an empty histogram.
     """
     rows = _answer_keys(requests.filter(F.col("query_type").isNotNull() & F.col("zone_id").isNotNull()))
-    params = rows.select(*_KEYS).filter(F.col("_t").isNotNull()).distinct()
-    answers = compute_answers(params, members, zones)
-    cond = [rows[k].eqNullSafe(answers[k]) for k in _KEYS]
+    # The distinct parameters, the profile and the answers are small; each is
+    # checkpointed so the final plan is one join of the requests to a small
+    # table, and a lost executor recomputes from there.
+    params = cut_lineage(rows.select(*_KEYS).filter(F.col("_t").isNotNull()).distinct())
+    profile = cut_lineage(confidence_profile(members))
+    computed = compute_answers(params, profile, zones)
+    answers = cut_lineage(computed.select(
+        *[F.col(k).alias(f"_a{k}") for k in _KEYS], *[F.col(c).alias(f"_a_{c}") for c in ANSWER_COLUMNS if c != "error"]
+    ))
+    cond = [F.col(k).eqNullSafe(F.col(f"_a{k}")) for k in _KEYS]
     joined = rows.join(answers, cond, "left")
     t = F.col("query_type")
     valid = F.col("valid")
@@ -93,17 +101,17 @@ def answer_requests(requests: DataFrame, members: DataFrame, zones: DataFrame) -
         return F.when(valid & t.isin(*types), c)
 
     return joined.select(
-        *[rows[c] for c in rows.columns if c not in _KEYS],
+        *[F.col(c) for c in rows.columns if c not in _KEYS],
         (~valid).alias("failed"),
-        only(["Q1"], answers["count"]).cast("bigint").alias("count"),
-        only(["Q2"], answers["avg_area"]).alias("avg_area"),
-        only(["Q2"], answers["total_area"]).alias("total_area"),
-        only(["Q2"], answers["n"]).cast("bigint").alias("n"),
-        only(["Q3"], answers["density"]).alias("density"),
-        only(["Q4"], answers["density_a"]).alias("density_a"),
-        only(["Q4"], answers["density_b"]).alias("density_b"),
-        only(["Q4"], answers["winner"]).alias("winner"),
-        only(["Q5"], answers["distribution"]).alias("distribution"),
+        only(["Q1"], F.col("_a_count")).cast("bigint").alias("count"),
+        only(["Q2"], F.col("_a_avg_area")).alias("avg_area"),
+        only(["Q2"], F.col("_a_total_area")).alias("total_area"),
+        only(["Q2"], F.col("_a_n")).cast("bigint").alias("n"),
+        only(["Q3"], F.col("_a_density")).alias("density"),
+        only(["Q4"], F.col("_a_density_a")).alias("density_a"),
+        only(["Q4"], F.col("_a_density_b")).alias("density_b"),
+        only(["Q4"], F.col("_a_winner")).alias("winner"),
+        only(["Q5"], F.col("_a_distribution")).alias("distribution"),
         F.when(valid & ~t.isin(*ANSWERED_TYPES), F.lit(UNKNOWN_TYPE_ERROR)).alias("error"),
     )
 

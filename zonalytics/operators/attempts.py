@@ -20,14 +20,18 @@ SUCCESS_OUTCOMES = ("hit", "miss", "recovery")
 PARAM_COLUMNS = ("query_type", "zone_id", "conf", "zone_b", "bins")
 
 
-def failed(cache_hit: Column = F.col("cache_hit"), backend_ok: Column = F.col("backend_ok")) -> Column:
+def failed(cache_hit: Column | None = None, backend_ok: Column | None = None) -> Column:
     """A miss whose computation did not succeed (backend false or unknown)."""
+    cache_hit = F.col("cache_hit") if cache_hit is None else cache_hit
+    backend_ok = F.col("backend_ok") if backend_ok is None else backend_ok
     return ~F.coalesce(cache_hit, F.lit(False)) & ~F.coalesce(backend_ok, F.lit(False))
 
 
-def outcome(cache_hit: Column = F.col("cache_hit"), backend_ok: Column = F.col("backend_ok"),
-            retry_count: Column = F.col("retry_count")) -> Column:
+def outcome(cache_hit: Column | None = None, backend_ok: Column | None = None, retry_count: Column | None = None) -> Column:
     """hit, miss, recovery, retry or dlq; a retried request found stored is a plain hit."""
+    cache_hit = F.col("cache_hit") if cache_hit is None else cache_hit
+    backend_ok = F.col("backend_ok") if backend_ok is None else backend_ok
+    retry_count = F.col("retry_count") if retry_count is None else retry_count
     hit = F.coalesce(cache_hit, F.lit(False))
     ok = F.coalesce(backend_ok, F.lit(False))
     return (

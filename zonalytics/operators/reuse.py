@@ -42,6 +42,14 @@ _SPAN = 1 << 40
 _NONE = np.iinfo(np.int64).min
 
 
+def cacheable(prepared: DataFrame) -> DataFrame:
+    """Requests whose answers can be stored and reused: a known type, valid
+    parameters and an envelope time."""
+    return prepared.filter(
+        F.col("valid") & F.col("query_type").isin(*ANSWERED_TYPES) & F.col("ts").isNotNull()
+    )
+
+
 def _segments(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end (exclusive) of each run of equal consecutive codes."""
     n = len(codes)
