@@ -75,19 +75,22 @@ def compute_answers(params: DataFrame, profile: DataFrame, zones: DataFrame) ->
     return single.unionByName(compared, allowMissingColumns=True).unionByName(lists, allowMissingColumns=True)
 
 
-def answer_requests(requests: DataFrame, members: DataFrame, zones: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, members: DataFrame | None, zones: DataFrame,
+                    profile: DataFrame | None = None) -> DataFrame:
     """One answer row per request row that names a type and a zone.
 
     ``requests`` are normalised, keyed requests.  A failed (invalid) row has
     every answer column null; an unknown type gets the error answer; a zone
-    the catalog lacks gives zeros and an empty histogram.
+    the catalog lacks gives zeros and an empty histogram.  A precomputed
+    ``profile`` of the buildings may be passed instead of ``members``.
     """
     rows = _answer_keys(requests.filter(F.col("query_type").isNotNull() & F.col("zone_id").isNotNull()))
     # The distinct parameters, the profile and the answers are small; each is
     # checkpointed so the final plan is one join of the requests to a small
     # table, and a lost executor recomputes from there.
     params = cut_lineage(rows.select(*_KEYS).filter(F.col("_t").isNotNull()).distinct())
-    profile = cut_lineage(confidence_profile(members))
+    if profile is None:
+        profile = cut_lineage(confidence_profile(members))
     computed = compute_answers(params, profile, zones)
     answers = cut_lineage(computed.select(
         *[F.col(k).alias(f"_a{k}") for k in _KEYS], *[F.col(c).alias(f"_a_{c}") for c in ANSWER_COLUMNS if c != "error"]

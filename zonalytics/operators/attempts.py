@@ -156,3 +156,24 @@ def retry_union(new: DataFrame, retried: DataFrame) -> DataFrame:
     return new.select("request_id", "retry_count", F.lit("new").alias("source")).unionByName(
         retried.select("request_id", "retry_count", F.lit("retry").alias("source"))
     )
+
+
+def metric_json() -> Column:
+    """A metric event row as JSON text: non-null fields only, the timestamp as
+    ISO-8601 UTC text, latency a number and retries an integer."""
+    fields = ("timestamp", "query_type", "latency", "cache_status", "retries", "status")
+    return F.to_json(
+        F.struct(*[F.col(c) for c in fields]),
+        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "true"},
+    )
+
+
+def routed_envelopes(routed: DataFrame) -> DataFrame:
+    """Routed rows as topic records: the envelope {id, retry_count, params}
+    with absent params left out."""
+    params = F.struct(
+        F.col("query_type").alias("tipo"), F.col("zone_id").alias("zona"), F.col("conf").alias("conf"),
+        F.col("zone_b").alias("zona_b"), F.col("bins").alias("bins"),
+    )
+    envelope = F.struct(F.col("request_id").alias("id"), F.col("retry_count").alias("retry_count"), params.alias("params"))
+    return routed.select("topic", F.to_json(envelope, {"ignoreNullFields": "true"}).alias("value"))
