@@ -18,7 +18,8 @@ def decode_counters(log: DataFrame, body_col: str = "body") -> DataFrame:
     parsed = log.select(*keep, J.parse(F.col(body_col)).alias("_v"))
     v = F.col("_v")
     ok = J.is_object(v)
-    return parsed.select(
+    return J.materialized(
+        parsed,
         *keep,
         ok.alias("decoded"),
         F.when(ok, J.any_text(v, "$.evento")).alias("event"),
@@ -39,7 +40,8 @@ def decode_metrics(log: DataFrame, value_col: str = "msg_value", keep_raw: bool
     ts_text = J.text(v, "$.timestamp")
     has_zone = ts_text.rlike("(Z|[+-][0-9]{2}:?[0-9]{2})$")
     ts = F.when(has_zone, F.try_to_timestamp(ts_text)).otherwise(F.try_to_timestamp(F.concat(ts_text, F.lit("Z"))))
-    return parsed.select(
+    return J.materialized(
+        parsed,
         *keep,
         ts.alias("timestamp"),
         J.text(v, "$.query_type").alias("query_type"),

@@ -50,3 +50,14 @@ def any_text(v: Column, path: str) -> Column:
     """The value at ``path`` rendered as text whatever its type; null when absent or JSON null."""
     k = kind(v, path)
     return F.when(k.isNotNull() & (k != "VOID"), F.try_variant_get(v, path, "string"))
+
+
+def materialized(df, *cols):
+    """``df.select(*cols)`` behind a one-row generator.
+
+    Catalyst pushes a filter on a projected column below the projection by
+    inlining the column's expression; for decoded JSON fields that would parse
+    the record again for every predicate.  Filters on generator output stay
+    above the generator, so each record is parsed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))

@@ -67,7 +67,7 @@ def decode_requests(log: DataFrame, value_col: str = "msg_value", keep_raw: bool
         F.timestamp_micros(micros).alias("ts"),
         field(J.integer(v, "$.retry_count")).alias("retry_count"),
     ] + [field(J.text(v, f"$.params.{p}")).alias(p) for p in PARAM_NAMES]
-    return parsed.select(*keep, "decoded", *cols)
+    return J.materialized(parsed, *keep, "decoded", *cols)
 
 
 def normalize_requests(decoded: DataFrame) -> DataFrame:

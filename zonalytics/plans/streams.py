@@ -38,8 +38,9 @@ def request_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     10-minute watermark on broker time."""
     run = new_run_dir(spark, "request_dedup")
     stream = SR.request_stream(spark, _table_topic(tables_dir, "request_log"))
-    SM.run_to_files(SR.dedup_stream(stream), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    dedup = SR.FirstCopies(spark, run)
+    SR.run_dedup(stream, dedup, f"{run}/checkpoint")
+    return dedup.read()
 
 
 def running_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,8 +71,32 @@ def new_run_dir(spark: SparkSession, *parts: str) -> str:
     return output_dir(spark, *parts, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so a lost executor
-    recomputes from there instead of replaying the whole plan."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table under the shared folder and read
+    it back, so later stages (and a lost executor) start from there instead
+    of replaying the whole plan.  Unlike ``checkpoint()`` on an unpersisted
+    plan, the plan is computed once."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stages", name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Applies ``settings`` for the duration of the block, then restores them.
+
+    Used where a setting must be fixed when something starts (such as the
+    state partitions of a streaming query, kept in its checkpoint).
+    """
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -16,9 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonalytics.functions.events import decode_metrics
 from zonalytics.operators import windows as W
+from zonalytics.session import session_conf
 from zonalytics.sources import topics
 
 WATERMARK = "1 minute"
+# State partitions of the windowed aggregate.  Its only key is the window, so
+# a micro-batch touches a few groups however large it is; more partitions
+# would only add empty state stores.
+STATE_PARTITIONS = 4
 INDEX_FIELDS = ("window_start", "throughput", "p50_latency", "p95_latency", "hit_rate", "retry_rate")
 
 
@@ -83,7 +88,8 @@ def run_window_metrics(
             writer = writer.option(k, v)
     else:
         writer = writer.foreachBatch(lambda df, batch_id: index.write(df, batch_id))
-    query = writer.trigger(availableNow=True).start()
+    with session_conf(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 

@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from zonalytics.functions.events import decode_counters
 from zonalytics.functions.requests import decode_requests
 from zonalytics.operators.counters import running_totals
 from zonalytics.sources import topics
+from zonalytics.sources.storage import latest_snapshot, path_exists
 
-# Redeliveries of an envelope within this span of the first copy are dropped.
-DEDUP_HORIZON = "10 minutes"
 COUNTER_SCHEMA = "received_at timestamp, sender string, body string"
 
-_FIRST_SCHEMA = "request_id string, kafka_partition int, kafka_offset bigint"
-_STATE_SCHEMA = "first_ts_ms long"
-
 
 def request_stream(spark: SparkSession, requests: tuple[str, str | None], retry_root: str | None = None,
                    fmt: str = "parquet", files_per_batch: int | None = None, kafka_options: dict | None = None) -> DataFrame:
@@ -34,36 +26,60 @@ def request_stream(spark: SparkSession, requests: tuple[str, str | None], retry_
                                kafka_options=kafka_options)
 
 
-def _keep_first(horizon_ms: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(["kafka_ts", "kafka_partition", "kafka_offset"], kind="mergesort")
-        if state.exists:
-            return
-        first = pdf.iloc[[0]]
-        first_ms = int(pd.Timestamp(first["kafka_ts"].iloc[0]).value // 1_000_000)
-        state.update((first_ms,))
-        state.setTimeoutTimestamp(first_ms + horizon_ms)
-        yield first[["request_id", "kafka_partition", "kafka_offset"]]
-    return fn
-
-
-def dedup_stream(raw: DataFrame, horizon: str = DEDUP_HORIZON, horizon_ms: int = 600_000) -> DataFrame:
-    """Decodable records with at most one per id within ``horizon`` of the
-    first copy; state per id expires once the watermark passes that span.
-    Records without an id pass through unchanged."""
-    decoded = decode_requests(raw).filter("decoded")
-    with_id = decoded.filter(F.col("request_id").isNotNull()).withWatermark("kafka_ts", horizon)
-    firsts = with_id.select("request_id", "kafka_partition", "kafka_offset", "kafka_ts").groupBy("request_id").applyInPandasWithState(
-        _keep_first(horizon_ms), _FIRST_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    no_id = decoded.filter(F.col("request_id").isNull()).select("request_id", "kafka_partition", "kafka_offset")
-    return firsts.unionByName(no_id)
+class FirstCopies:
+    """Keeps the first copy of each request id seen by a stream.
+
+    Per micro-batch: the batch's first record per id by (kafka_ts,
+    kafka_partition, kafka_offset) is kept unless the id was already seen;
+    the seen ids live in a small table written once per batch id, pruned to
+    ids first seen within ``horizon_s`` of the latest broker time (the
+    watermark), so state stays bounded.  Records without an id pass through.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, horizon_s: int = 600):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.horizon_s = horizon_s
+        self.out = f"{self.root}/out"
+        self.seen_root = f"{self.root}/seen"
+
+    def _seen(self) -> DataFrame:
+        path = latest_snapshot(self.spark, self.seen_root)
+        if path is None:
+            return self.spark.createDataFrame([], "request_id string, first_ts timestamp")
+        return self.spark.read.parquet(path)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_requests(batch).filter("decoded")
+        order = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
+        firsts = (
+            decoded.filter(F.col("request_id").isNotNull())
+            .groupBy("request_id")
+            .agg(F.min(order).alias("_f"))
+            .select("request_id", "_f.kafka_partition", "_f.kafka_offset", F.col("_f.kafka_ts").alias("first_ts"))
+        )
+        seen = self._seen()
+        fresh = firsts.join(seen.select("request_id"), "request_id", "left_anti")
+        no_id = decoded.filter(F.col("request_id").isNull()).select("request_id", "kafka_partition", "kafka_offset")
+        rows = fresh.select("request_id", "kafka_partition", "kafka_offset").unionByName(no_id)
+        published = topics.publish(rows.withColumn("topic", F.lit("first")), self.out, batch_id, ["first"])
+        version = f"{self.seen_root}/v{batch_id:020d}"
+        if published or not path_exists(self.spark, f"{version}/_SUCCESS"):
+            both = seen.unionByName(fresh.select("request_id", "first_ts"))
+            latest = both.agg(F.max("first_ts").alias("_w"))
+            horizon = F.make_dt_interval(secs=F.lit(self.horizon_s))
+            kept = both.join(F.broadcast(latest), how="inner").filter(F.col("first_ts") > F.col("_w") - horizon)
+            kept.select("request_id", "first_ts").write.mode("overwrite").parquet(version)
+
+    def read(self) -> DataFrame:
+        return topics.read_published(self.spark, self.out, "first").drop("topic")
+
+
+def run_dedup(stream: DataFrame, dedup: FirstCopies, checkpoint: str):
+    query = (stream.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(dedup.process).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
 
 
 def counter_stream(spark: SparkSession, location: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
