@@ -82,84 +82,90 @@ class RequestConsumer:
 
     def _process(self, d: DataFrame, batch_id: int) -> None:
         named = F.col("decoded") & F.col("tipo").isNotNull() & F.col("zona").isNotNull()
-        rows = d.filter(named)
-        unreadable = d.filter(~named)
         valid, t = F.col("valid"), F.col("query_type")
+        is_cacheable = named & valid & t.isin(*ANSWERED_TYPES) & F.col("ts").isNotNull()
+        is_direct = named & valid & ~(t.isin(*ANSWERED_TYPES) & F.col("ts").isNotNull())
+        is_failed = named & ~valid
+        # One pass over the (persisted) batch decides which paths have work.
+        sizes = d.agg(F.count_if(is_cacheable).alias("c"), F.count_if(is_direct).alias("d"),
+                      F.count_if(is_failed).alias("f"), F.count_if(~named).alias("u")).first()
         count = F.coalesce(F.col("retry_count"), F.lit(0))
-
-        # Failed attempts: requeue or dead-letter.
-        failed = rows.filter(~valid).withColumn("new_count", count + 1)
-        to_dlq = failed.filter(F.col("new_count") >= AT.MAX_ATTEMPTS)
-        routed = failed.select(
-            F.when(F.col("new_count") < AT.MAX_ATTEMPTS, F.lit(AT.RETRY_TOPIC)).otherwise(F.lit(AT.DLQ_TOPIC)).alias("topic"),
-            F.col("origin_partition").alias("kafka_partition"),
-            (F.col("origin_offset") * 4 + F.col("new_count")).alias("kafka_offset"),
-            F.current_timestamp().alias("kafka_ts"),
-            self._envelope(F.col("new_count"), F.col("problem")).alias("msg_value"),
-        )
-        dead_unreadable = unreadable.select(
-            F.lit(AT.DLQ_TOPIC).alias("topic"), "kafka_partition", "kafka_offset", "kafka_ts",
-            F.to_json(F.struct(F.col("msg_value").alias("raw"), F.col("reason").alias("reason"))).alias("msg_value"),
-        )
-
-        # Answerable attempts.
-        cacheable = rows.filter(valid & t.isin(*ANSWERED_TYPES) & F.col("ts").isNotNull())
-        direct = rows.filter(valid & ~(t.isin(*ANSWERED_TYPES) & F.col("ts").isNotNull()))
-        stored = self._stored()
-        marked = self._marks(cacheable, stored)
-        misses = marked.filter(F.col("cache_status") == "miss")
-        computed = answer_requests(misses.drop("cache_status", "reused_from"), None, self.zones, profile=self.profile)
-        computed = computed.select("request_key", "kafka_partition", "kafka_offset", "ts", answer_json(computed).alias("answer"))
-        computed = cut_lineage(computed)
-        new_results = computed.select(
-            "request_key", F.col("ts").alias("computed_at"),
-            (F.col("ts") + F.make_dt_interval(secs=F.lit(self.ttl_s))).alias("expires_at"), "answer",
-        )
-        merged = cut_lineage(R.upsert_results(stored, new_results))
-        latest_answer = merged.select("request_key", F.col("answer").alias("_stored"))
-        cached = marked.join(computed.select("kafka_partition", "kafka_offset", "answer"), ["kafka_partition", "kafka_offset"], "left") \
-            .join(latest_answer, "request_key", "left") \
-            .withColumn("answer", F.coalesce("answer", "_stored"))
-        direct_answered = answer_requests(direct, None, self.zones, profile=self.profile)
-        direct_answered = direct_answered.select(
-            "kafka_partition", "kafka_offset", answer_json(direct_answered).alias("answer"),
-        ).join(direct, ["kafka_partition", "kafka_offset"])
-
-        outputs = (
-            cached.select("origin_partition", "origin_offset", "request_id", "request_key", "cache_status",
-                          F.lit("answered").alias("outcome"), (count + 1).alias("attempts"), "answer")
-            .unionByName(direct_answered.select("origin_partition", "origin_offset", "request_id", "request_key",
-                                                F.lit("miss").alias("cache_status"), F.lit("answered").alias("outcome"),
-                                                (count + 1).alias("attempts"), "answer"))
-            .unionByName(to_dlq.select("origin_partition", "origin_offset", "request_id", "request_key",
-                                       F.lit("miss").alias("cache_status"), F.lit("dead_letter").alias("outcome"),
-                                       F.col("new_count").alias("attempts"), F.lit(None).cast("string").alias("answer")))
-        ).select(F.col("origin_partition").alias("kafka_partition"), F.col("origin_offset").alias("kafka_offset"),
-                 "request_id", "request_key", "cache_status", "outcome", F.col("attempts").cast("int"), "answer",
-                 F.lit("answers").alias("topic"))
-
-        # Metric and counter events, one attempt per answered or failed row.
-        attempts = (
-            cached.select("request_id", "query_type", "zone_id", "retry_count",
-                          (F.col("cache_status") == "hit").alias("cache_hit"), F.lit(True).alias("backend_ok"))
-            .unionByName(direct.select("request_id", "query_type", "zone_id", "retry_count",
-                                       F.lit(False).alias("cache_hit"), F.lit(True).alias("backend_ok")))
-            .unionByName(failed.select("request_id", "query_type", "zone_id", "retry_count",
-                                       F.lit(False).alias("cache_hit"), F.lit(False).alias("backend_ok")))
-            .withColumn("retry_count", F.coalesce("retry_count", F.lit(0)))
-            .withColumn("attempt_ts", F.current_timestamp())
-            .withColumn("latency_s", F.lit(None).cast("double"))
-        )
-        metric_rows = AT.metric_events(attempts).select(F.lit(METRICS_TOPIC).alias("topic"), AT.metric_json().alias("value"))
-        counter_rows = AT.counter_events(attempts).select(
-            F.lit(COUNTERS_TOPIC).alias("topic"),
-            F.to_json(F.struct(F.col("event").alias("evento"), F.col("latency_s").alias("latencia"))).alias("value"),
-        )
-
-        topics.publish(routed.unionByName(dead_unreadable), self.topics_root, batch_id, [AT.RETRY_TOPIC, AT.DLQ_TOPIC])
-        topics.publish(metric_rows.unionByName(counter_rows), self.events_root, batch_id, [METRICS_TOPIC, COUNTERS_TOPIC])
-        topics.publish(outputs, self.answers_root, batch_id, ["answers"])
-        self._store(merged, batch_id)
+        outputs, attempts, routed = [], [], []
+
+        if sizes["f"] or sizes["u"]:
+            failed = d.filter(is_failed).withColumn("new_count", count + 1)
+            routed.append(failed.select(
+                F.when(F.col("new_count") < AT.MAX_ATTEMPTS, F.lit(AT.RETRY_TOPIC)).otherwise(F.lit(AT.DLQ_TOPIC)).alias("topic"),
+                F.col("origin_partition").alias("kafka_partition"),
+                (F.col("origin_offset") * 4 + F.col("new_count")).alias("kafka_offset"),
+                F.current_timestamp().alias("kafka_ts"),
+                self._envelope(F.col("new_count"), F.col("problem")).alias("msg_value"),
+            ))
+            routed.append(d.filter(~named).select(
+                F.lit(AT.DLQ_TOPIC).alias("topic"), "kafka_partition", "kafka_offset", "kafka_ts",
+                F.to_json(F.struct(F.col("msg_value").alias("raw"), F.col("reason").alias("reason"))).alias("msg_value"),
+            ))
+            outputs.append(failed.filter(F.col("new_count") >= AT.MAX_ATTEMPTS).select(
+                "origin_partition", "origin_offset", "request_id", "request_key", F.lit("miss").alias("cache_status"),
+                F.lit("dead_letter").alias("outcome"), F.col("new_count").alias("attempts"),
+                F.lit(None).cast("string").alias("answer")))
+            attempts.append(failed.select("request_id", "query_type", "zone_id", "retry_count",
+                                          F.lit(False).alias("cache_hit"), F.lit(False).alias("backend_ok")))
+
+        merged = None
+        if sizes["c"]:
+            cacheable = d.filter(is_cacheable)
+            stored = self._stored()
+            marked = cut_lineage(self._marks(cacheable, stored))
+            misses = marked.filter(F.col("cache_status") == "miss")
+            computed = answer_requests(misses.drop("cache_status", "reused_from"), None, self.zones, profile=self.profile)
+            computed = cut_lineage(computed.select("request_key", "kafka_partition", "kafka_offset", "ts",
+                                                   answer_json(computed).alias("answer")))
+            new_results = computed.select(
+                "request_key", F.col("ts").alias("computed_at"),
+                (F.col("ts") + F.make_dt_interval(secs=F.lit(self.ttl_s))).alias("expires_at"), "answer",
+            )
+            merged = cut_lineage(R.upsert_results(stored, new_results))
+            latest_answer = merged.select("request_key", F.col("answer").alias("_stored"))
+            cached = (marked.join(computed.select("kafka_partition", "kafka_offset", "answer"), ["kafka_partition", "kafka_offset"], "left")
+                      .join(latest_answer, "request_key", "left")
+                      .withColumn("answer", F.coalesce("answer", "_stored")))
+            outputs.append(cached.select("origin_partition", "origin_offset", "request_id", "request_key", "cache_status",
+                                         F.lit("answered").alias("outcome"), (count + 1).alias("attempts"), "answer"))
+            attempts.append(cached.select("request_id", "query_type", "zone_id", "retry_count",
+                                          (F.col("cache_status") == "hit").alias("cache_hit"), F.lit(True).alias("backend_ok")))
+
+        if sizes["d"]:
+            direct = d.filter(is_direct)
+            answered = answer_requests(direct, None, self.zones, profile=self.profile)
+            answered = answered.select("kafka_partition", "kafka_offset", answer_json(answered).alias("answer")).join(
+                direct, ["kafka_partition", "kafka_offset"])
+            outputs.append(answered.select("origin_partition", "origin_offset", "request_id", "request_key",
+                                           F.lit("miss").alias("cache_status"), F.lit("answered").alias("outcome"),
+                                           (count + 1).alias("attempts"), "answer"))
+            attempts.append(direct.select("request_id", "query_type", "zone_id", "retry_count",
+                                          F.lit(False).alias("cache_hit"), F.lit(True).alias("backend_ok")))
+
+        if routed:
+            topics.publish(_union(routed), self.topics_root, batch_id, [AT.RETRY_TOPIC, AT.DLQ_TOPIC])
+        if attempts:
+            # Every attempt emits one metric event and its counter events.
+            att = (_union(attempts).withColumn("retry_count", F.coalesce("retry_count", F.lit(0)))
+                   .withColumn("attempt_ts", F.current_timestamp()).withColumn("latency_s", F.lit(None).cast("double")))
+            metric_rows = AT.metric_events(att).select(F.lit(METRICS_TOPIC).alias("topic"), AT.metric_json().alias("value"))
+            counter_rows = AT.counter_events(att).select(
+                F.lit(COUNTERS_TOPIC).alias("topic"),
+                F.to_json(F.struct(F.col("event").alias("evento"), F.col("latency_s").alias("latencia"))).alias("value"),
+            )
+            topics.publish(metric_rows.unionByName(counter_rows), self.events_root, batch_id, [METRICS_TOPIC, COUNTERS_TOPIC])
+        if outputs:
+            out = _union(outputs).select(
+                F.col("origin_partition").alias("kafka_partition"), F.col("origin_offset").alias("kafka_offset"),
+                "request_id", "request_key", "cache_status", "outcome", F.col("attempts").cast("int"), "answer",
+                F.lit("answers").alias("topic"))
+            topics.publish(out, self.answers_root, batch_id, ["answers"])
+        if merged is not None:
+            self._store(merged, batch_id)
 
     def _marks(self, cacheable: DataFrame, stored: DataFrame) -> DataFrame:
         """Hit or miss per cacheable row, seeded with the stored results'
@@ -189,6 +195,13 @@ class RequestConsumer:
         return topics.read_published(self.spark, self.answers_root, "answers").select(*OUTPUT_COLUMNS)
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def run_consumer(spark: SparkSession, consumer: RequestConsumer, requests: tuple[str, str | None], checkpoint: str,
                  fmt: str = "parquet", max_runs: int = 10) -> None:
     """Runs the consumer until the request and retry topics are drained.
