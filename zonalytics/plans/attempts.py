@@ -76,3 +76,19 @@ def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def window_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute metrics from the metric events the attempts emit."""
     return W.window_metrics(AT.metric_events(attempt_log(spark, tables_dir)))
+
+
+def latency_by_outcome_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts and exact interpolated p50/p95 latency per (raw query type,
+    outcome): shows whether failures are slow (timeouts) or fast (rejected
+    parameters), which the run report's success-only percentiles hide.
+    Attempts without a latency count in ``attempts`` but not in the
+    percentiles."""
+    att = attempt_log(spark, tables_dir).select(
+        F.coalesce(F.col("query_type"), F.lit("\u0000null")).alias("_qt"), AT.outcome().alias("outcome"), "latency_s"
+    )
+    counts = att.groupBy("_qt", "outcome").agg(F.count(F.lit(1)).alias("attempts"))
+    pct = exact_percentiles(att, ["_qt", "outcome"], "latency_s", [0.5, 0.95], names=["p50_s", "p95_s"]).drop("n")
+    return counts.join(pct, ["_qt", "outcome"], "left").select(
+        F.when(F.col("_qt") != "\u0000null", F.col("_qt")).alias("query_type"), "outcome", "attempts", "p50_s", "p95_s"
+    )
