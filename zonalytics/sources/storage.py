@@ -61,3 +61,21 @@ def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> Da
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
+
+
+def write_batch_snapshot(df: DataFrame, table_dir: str, batch_id: int) -> bool:
+    """Writes ``df`` as the table's version for micro-batch ``batch_id``.
+
+    A batch whose version is already complete is skipped (a replayed batch
+    changes nothing); a failed earlier attempt is left alone and a new attempt
+    folder is written beside it.  Returns whether anything was written.
+    """
+    spark = df.sparkSession
+    prefix = f"{table_dir.rstrip('/')}/{_PREFIX}{batch_id:020d}"
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{prefix}-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if found is not None and len(found) > 0:
+        return False
+    df.write.mode("errorifexists").parquet(f"{prefix}-{uuid.uuid4().hex[:8]}")
+    return True

@@ -31,7 +31,7 @@ from zonalytics.operators.answers import answer_json, answer_requests
 from zonalytics.operators.zone_queries import confidence_profile
 from zonalytics.session import cut_lineage
 from zonalytics.sources import topics
-from zonalytics.sources.storage import latest_snapshot, path_exists
+from zonalytics.sources.storage import latest_snapshot, write_batch_snapshot
 from zonalytics.streaming.requests import request_stream
 
 METRICS_TOPIC = "metrics-topic"
@@ -44,8 +44,9 @@ class RequestConsumer:
     """Answers micro-batches of requests; outputs live under ``root``."""
 
     def __init__(self, spark: SparkSession, members: DataFrame, zones: DataFrame, root: str,
-                 ttl_s: int = R.DEFAULT_TTL_S):
+                 ttl_s: int = R.DEFAULT_TTL_S, retention_s: int = 600):
         self.spark = spark
+        self.retention_s = retention_s
         self.root = root.rstrip("/")
         self.ttl_s = ttl_s
         self.zones = zones
@@ -63,9 +64,7 @@ class RequestConsumer:
         return self.spark.read.parquet(path)
 
     def _store(self, merged: DataFrame, batch_id: int) -> None:
-        path = f"{self.results_root}/v{batch_id:020d}"
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            merged.write.mode("overwrite").parquet(path)
+        write_batch_snapshot(merged, self.results_root, batch_id)
 
     # -- one micro-batch ------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -125,7 +124,7 @@ class RequestConsumer:
                 "request_key", F.col("ts").alias("computed_at"),
                 (F.col("ts") + F.make_dt_interval(secs=F.lit(self.ttl_s))).alias("expires_at"), "answer",
             )
-            merged = cut_lineage(R.upsert_results(stored, new_results))
+            merged = cut_lineage(self._prune(R.upsert_results(stored, new_results)))
             latest_answer = merged.select("request_key", F.col("answer").alias("_stored"))
             cached = (marked.join(computed.select("kafka_partition", "kafka_offset", "answer"), ["kafka_partition", "kafka_offset"], "left")
                       .join(latest_answer, "request_key", "left")
@@ -167,6 +166,15 @@ class RequestConsumer:
         if merged is not None:
             self._store(merged, batch_id)
 
+    def _prune(self, results: DataFrame) -> DataFrame:
+        """Drops results expired well before the newest write; they can no
+        longer serve a request arriving in time order, so the table stays as
+        large as the set of recently requested keys."""
+        newest = results.agg(F.max("computed_at").alias("_newest"))
+        slack = F.make_dt_interval(secs=F.lit(self.retention_s))
+        return results.join(F.broadcast(newest), how="inner").filter(
+            F.col("expires_at") > F.col("_newest") - slack).drop("_newest")
+
     def _marks(self, cacheable: DataFrame, stored: DataFrame) -> DataFrame:
         """Hit or miss per cacheable row, seeded with the stored results'
         latest write per key so reuse continues across batches."""

@@ -9,7 +9,7 @@ from zonalytics.functions.events import decode_counters
 from zonalytics.functions.requests import decode_requests
 from zonalytics.operators.counters import running_totals
 from zonalytics.sources import topics
-from zonalytics.sources.storage import latest_snapshot, path_exists
+from zonalytics.sources.storage import latest_snapshot, write_batch_snapshot
 
 COUNTER_SCHEMA = "received_at timestamp, sender string, body string"
 
@@ -62,14 +62,12 @@ class FirstCopies:
         fresh = firsts.join(seen.select("request_id"), "request_id", "left_anti")
         no_id = decoded.filter(F.col("request_id").isNull()).select("request_id", "kafka_partition", "kafka_offset")
         rows = fresh.select("request_id", "kafka_partition", "kafka_offset").unionByName(no_id)
-        published = topics.publish(rows.withColumn("topic", F.lit("first")), self.out, batch_id, ["first"])
-        version = f"{self.seen_root}/v{batch_id:020d}"
-        if published or not path_exists(self.spark, f"{version}/_SUCCESS"):
-            both = seen.unionByName(fresh.select("request_id", "first_ts"))
-            latest = both.agg(F.max("first_ts").alias("_w"))
-            horizon = F.make_dt_interval(secs=F.lit(self.horizon_s))
-            kept = both.join(F.broadcast(latest), how="inner").filter(F.col("first_ts") > F.col("_w") - horizon)
-            kept.select("request_id", "first_ts").write.mode("overwrite").parquet(version)
+        topics.publish(rows.withColumn("topic", F.lit("first")), self.out, batch_id, ["first"])
+        both = seen.unionByName(fresh.select("request_id", "first_ts"))
+        latest = both.agg(F.max("first_ts").alias("_w"))
+        horizon = F.make_dt_interval(secs=F.lit(self.horizon_s))
+        kept = both.join(F.broadcast(latest), how="inner").filter(F.col("first_ts") > F.col("_w") - horizon)
+        write_batch_snapshot(kept.select("request_id", "first_ts"), self.seen_root, batch_id)
 
     def read(self) -> DataFrame:
         return topics.read_published(self.spark, self.out, "first").drop("topic")
