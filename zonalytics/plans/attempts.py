@@ -11,7 +11,7 @@ from zonalytics.operators import attempts as AT
 from zonalytics.operators import counters as C
 from zonalytics.operators import windows as W
 from zonalytics.operators.quantiles import exact_percentiles
-from zonalytics.sources.tables import read_table
+from zonalytics.sources.tables import read_log, read_table
 
 
 def attempt_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def dead_letter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_requests(read_table(spark, tables_dir, "request_log")).filter("decoded")
+    return decode_requests(read_log(spark, tables_dir, "request_log")).filter("decoded")
 
 
 def queue_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from zonalytics.functions.events import decode_metrics
 from zonalytics.operators import windows as W
 from zonalytics.session import output_dir
 from zonalytics.sources.storage import write_snapshot
-from zonalytics.sources.tables import read_table
+from zonalytics.sources.tables import read_log
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_metrics(read_table(spark, tables_dir, "metric_log"))
+    return decode_metrics(read_log(spark, tables_dir, "metric_log"))
 
 
 def decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def overall_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantines records with no usable timestamp and returns the stored rows."""
-    log = read_table(spark, tables_dir, "metric_log")
+    log = read_log(spark, tables_dir, "metric_log")
     rejected = W.rejected_records(decode_metrics(log, keep_raw=True))
     path = write_snapshot(rejected, output_dir(spark, "metric_quarantine"))
     return spark.read.parquet(path)

@@ -24,7 +24,7 @@ from zonalytics.operators import zone_queries as Z
 from zonalytics.plans.zones import catalog, members
 from zonalytics.session import output_dir
 from zonalytics.sources.storage import write_snapshot
-from zonalytics.sources.tables import read_table
+from zonalytics.sources.tables import read_log, read_table
 from zonalytics.sources.zones import UNKNOWN_ZONE_AREA
 
 ANSWER_OUTPUT = (
@@ -38,7 +38,7 @@ SWEEP_TTLS = (10, 30, 60, 120, 300)
 
 
 def request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "request_log")
+    return read_log(spark, tables_dir, "request_log")
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from zonalytics.functions.events import decode_metrics
 from zonalytics.operators import attempts as AT
 from zonalytics.session import new_run_dir
 from zonalytics.sources import topics
-from zonalytics.sources.tables import read_table
+from zonalytics.sources.tables import read_log, read_table
 from zonalytics.streaming import metrics as SM
 from zonalytics.streaming import requests as SR
 
@@ -54,7 +54,7 @@ def running_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric records a stream in arrival order drops as too late."""
-    decoded = decode_metrics(read_table(spark, tables_dir, "metric_log"), keep_raw=True)
+    decoded = decode_metrics(read_log(spark, tables_dir, "metric_log"), keep_raw=True)
     return SM.late_rows(decoded).select("kafka_partition", "kafka_offset", "kafka_ts", "timestamp", "msg_value")
 
 
@@ -91,7 +91,7 @@ def retry_rounds_job(spark: SparkSession, tables_dir: str, max_attempts: int = A
     from zonalytics.functions.requests import prepared_requests
 
     run = new_run_dir(spark, "retry_rounds")
-    prep = prepared_requests(read_table(spark, tables_dir, "request_log"))
+    prep = prepared_requests(read_log(spark, tables_dir, "request_log"))
     pending = prep.filter(F.col("query_type").isNotNull() & F.col("zone_id").isNotNull()).select(
         "kafka_partition", "kafka_offset", "request_id", "valid", F.lit(0).alias("retry_count")
     )
