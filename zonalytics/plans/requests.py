@@ -22,7 +22,7 @@ from zonalytics.operators import reuse as R
 from zonalytics.operators import traffic as T
 from zonalytics.operators import zone_queries as Z
 from zonalytics.plans.zones import catalog, members
-from zonalytics.session import output_dir
+from zonalytics.session import cut_lineage, output_dir
 from zonalytics.sources.storage import write_snapshot
 from zonalytics.sources.tables import read_log, read_table
 from zonalytics.sources.zones import UNKNOWN_ZONE_AREA
@@ -97,8 +97,12 @@ def q4_pairs(prep: DataFrame) -> DataFrame:
 
 
 def q4_compare_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Q4 for every distinct (zone, second zone, conf) that requests ask about."""
-    return Z.q4_density_compare(members(spark, tables_dir), catalog(spark, tables_dir), q4_pairs(prepared(spark, tables_dir)))
+    """Q4 for every distinct (zone, second zone, conf) that requests ask about.
+
+    The distinct pairs are few and feed three branches, so they are stored
+    once instead of decoding the request log three times."""
+    pairs = cut_lineage(q4_pairs(prepared(spark, tables_dir)).distinct(), "q4_pairs")
+    return Z.q4_density_compare(members(spark, tables_dir), catalog(spark, tables_dir), pairs)
 
 
 def zone_area_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,10 +125,14 @@ class RequestConsumer:
                 (F.col("ts") + F.make_dt_interval(secs=F.lit(self.ttl_s))).alias("expires_at"), "answer",
             )
             merged = cut_lineage(self._prune(R.upsert_results(stored, new_results)))
-            latest_answer = merged.select("request_key", F.col("answer").alias("_stored"))
+            # A hit takes its key's answer from a miss of this batch or, failing
+            # that, from the stored results as read before this batch.
+            batch_answer = computed.groupBy("request_key").agg(F.max("answer").alias("_batch"))
+            prior = stored.select("request_key", F.col("answer").alias("_stored"))
             cached = (marked.join(computed.select("kafka_partition", "kafka_offset", "answer"), ["kafka_partition", "kafka_offset"], "left")
-                      .join(latest_answer, "request_key", "left")
-                      .withColumn("answer", F.coalesce("answer", "_stored")))
+                      .join(batch_answer, "request_key", "left")
+                      .join(prior, "request_key", "left")
+                      .withColumn("answer", F.coalesce("answer", "_batch", "_stored")))
             outputs.append(cached.select("origin_partition", "origin_offset", "request_id", "request_key", "cache_status",
                                          F.lit("answered").alias("outcome"), (count + 1).alias("attempts"), "answer"))
             attempts.append(cached.select("request_id", "query_type", "zone_id", "retry_count",
