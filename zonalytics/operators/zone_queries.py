@@ -81,13 +81,17 @@ def confidence_profile(members: DataFrame) -> DataFrame:
     )
 
 
-def stats_at_thresholds(profile: DataFrame, thresholds: DataFrame) -> DataFrame:
+def stats_at_thresholds(profile: DataFrame, thresholds: DataFrame, bucket_width: float = 0.001) -> DataFrame:
     """Totals of members with ``confidence >= threshold`` for each requested
     (zone_id, threshold), by running sums in descending confidence order.
 
     Threshold markers sort after profile rows of equal confidence, so the
-    comparison is inclusive.  Cost is a sort of the profile, however many
-    thresholds are asked for.  Zones absent from the profile get zeros.
+    comparison is inclusive.  The running sum is two-level: totals per
+    (zone, confidence bucket) are summed over the higher buckets of the zone
+    (a small table), and a running sum inside each (zone, bucket) adds the
+    rest.  A zone with many distinct scores is thus spread over its buckets
+    instead of being sorted in one task.  Zones absent from the profile get
+    zeros.
     """
     conf = F.col("confidence")
     scores = profile.filter(conf.isNotNull() & ~F.isnan(conf)).select(
@@ -98,13 +102,28 @@ def stats_at_thresholds(profile: DataFrame, thresholds: DataFrame) -> DataFrame:
         "zone_id", F.col("threshold").cast("double").alias("t"), F.lit(0).cast("bigint").alias("c"),
         F.lit(0.0).alias("s"), F.lit(0).cast("bigint").alias("k"), F.lit(1).alias("marker"),
     ).distinct()
-    w = Window.partitionBy("zone_id").orderBy(F.col("t").desc(), F.col("marker")).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        scores.unionByName(marks)
-        .select("zone_id", "t", "marker", F.sum("c").over(w).alias("count"), F.sum("s").over(w).alias("area_total"),
-                F.sum("k").over(w).alias("area_n"))
-        .filter(F.col("marker") == 1)
-        .select("zone_id", F.col("t").alias("threshold"), "count", "area_total", "area_n")
+    # Buckets only need to be monotone in t; clamping keeps extreme values
+    # (a threshold of 1e308) from overflowing the bucket number.
+    clamped = F.least(F.greatest(F.col("t"), F.lit(-1e9)), F.lit(1e9))
+    rows = scores.unionByName(marks).withColumn("b", F.floor(clamped / F.lit(bucket_width)))
+    per_bucket = rows.groupBy("zone_id", "b").agg(F.sum("c").alias("bc"), F.sum("s").alias("bs"), F.sum("k").alias("bk"))
+    higher = Window.partitionBy("zone_id").orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = per_bucket.select(
+        "zone_id", "b",
+        F.coalesce(F.sum("bc").over(higher), F.lit(0)).alias("ac"),
+        F.coalesce(F.sum("bs").over(higher), F.lit(0.0)).alias("as_"),
+        F.coalesce(F.sum("bk").over(higher), F.lit(0)).alias("ak"),
+    )
+    inside = Window.partitionBy("zone_id", "b").orderBy(F.col("t").desc(), F.col("marker")).rowsBetween(Window.unboundedPreceding, 0)
+    running = rows.select(
+        "zone_id", "b", "t", "marker",
+        F.sum("c").over(inside).alias("rc"), F.sum("s").over(inside).alias("rs"), F.sum("k").over(inside).alias("rk"),
+    ).filter(F.col("marker") == 1)
+    return running.join(above, ["zone_id", "b"]).select(
+        "zone_id", F.col("t").alias("threshold"),
+        (F.col("rc") + F.col("ac")).alias("count"),
+        (F.col("rs") + F.col("as_")).alias("area_total"),
+        (F.col("rk") + F.col("ak")).alias("area_n"),
     )
 
 
