@@ -124,7 +124,7 @@ class RequestConsumer:
                 "request_key", F.col("ts").alias("computed_at"),
                 (F.col("ts") + F.make_dt_interval(secs=F.lit(self.ttl_s))).alias("expires_at"), "answer",
             )
-            merged = cut_lineage(self._prune(R.upsert_results(stored, new_results)))
+            merged = self._prune(R.upsert_results(stored, new_results))
             # A hit takes its key's answer from a miss of this batch or, failing
             # that, from the stored results as read before this batch.
             batch_answer = computed.groupBy("request_key").agg(F.max("answer").alias("_batch"))
