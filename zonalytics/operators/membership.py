@@ -118,8 +118,13 @@ def with_zone_ids(
 
 
 def explode_memberships(assigned: DataFrame, *cols: str) -> DataFrame:
-    """One row per (building row, zone) pair, carrying ``cols``."""
-    return assigned.select(F.explode("zone_ids").alias("zone_id"), *cols)
+    """One row per (building row, zone) pair, carrying ``cols``.
+
+    ``explode_outer`` plus a null filter, rather than ``explode``: Spark would
+    otherwise add a ``size(zone_ids) > 0`` filter below the generator and
+    evaluate every box test twice per row.
+    """
+    return assigned.select(F.explode_outer("zone_ids").alias("zone_id"), *cols).filter(F.col("zone_id").isNotNull())
 
 
 def zone_memberships(buildings: DataFrame, zones: DataFrame, **kw) -> DataFrame:
