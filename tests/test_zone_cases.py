@@ -112,3 +112,17 @@ def test_laws_on_real_tables(spark):
                       .groupBy("zone_id").count(), "zone_id", "count")
     assert {k: (v,) for k, v in hist.items() if v} == {k: v for k, v in in_range.items()}
     assert not math.isnan(sum(v[0] for v in q1.values()))
+
+
+def test_grid_strategy_agrees_on_real_tables(spark):
+    from zonalytics.plans import zones as plans
+    from zonalytics.sources.buildings import buildings_scan
+    from zonalytics.sources.tables import table_path
+    from .conftest import tables
+
+    d = tables("sf0.01")
+    raw = buildings_scan(spark, table_path(d, "buildings"))
+    cat = plans.catalog(spark, d)
+    inline = with_zone_ids(raw, cat).groupBy(F.col("zone_ids").cast("string").alias("z")).count()
+    grid = with_zone_ids(raw, cat, inline_limit=0, cell_degrees=0.01).groupBy(F.col("zone_ids").cast("string").alias("z")).count()
+    assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, grid.collect()))
