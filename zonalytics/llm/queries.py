@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import line_dedup, quality_rules
+from . import line_dedup, pii, quality_model, quality_rules, secrets, spans
 
 
 def quality_rules_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,3 +24,19 @@ def line_dedup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     cleaned = line_dedup.remove_repeated_lines(docs)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_model_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learnt quality score for every document, and whether it is good enough."""
+    scored = quality_model.score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def secrets_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts by pattern, digest and spans."""
+    return spans.summary(secrets.find_secrets(read_table(spark, tables_dir, "documents")), secrets.KINDS)
+
+
+def personal_data_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by pattern, digest and spans."""
+    return spans.summary(pii.find_personal_data(read_table(spark, tables_dir, "documents")), pii.KINDS)
