@@ -113,11 +113,15 @@ class Hashes:
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
-def words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each run of bytes that are not SPACES, and the index
-    of the first word of each row (one more entry than rows)."""
+#: Everything in ASCII but letters and digits.
+MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+
+
+def words(block: Block, apart: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each run of bytes that are not in ``apart``, and the
+    index of the first word of each row (one more entry than rows)."""
     inside = np.zeros(len(block.data) + 1, np.int8)
-    inside[:-1] = ~SPACES[block.data]
+    inside[:-1] = ~apart[block.data]
     change = np.diff(inside, prepend=np.int8(0))
     starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
     # A word that runs over the end of a row belongs to two rows: cut it there.
