@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import line_dedup, pii, quality_model, quality_rules, secrets, spans
+from . import decontamination, line_dedup, packing, pii, quality_model, quality_rules, secrets, spans
 
 
 def quality_rules_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,3 +40,13 @@ def secrets_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by pattern, digest and spans."""
     return spans.summary(pii.find_personal_data(read_table(spark, tables_dir, "documents")), pii.KINDS)
+
+
+def decontamination_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in the documents, one row per document and item."""
+    return decontamination.find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def packing_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 2,048 tokens."""
+    return packing.pack(read_table(spark, tables_dir, "documents"))
