@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, line_dedup, packing, pii, quality_model, quality_rules, secrets, spans
+from . import decontamination, line_dedup, packing, pii, quality_model, quality_rules, repeats, secrets, shingle_join, spans
 
 
 def quality_rules_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +50,14 @@ def decontamination_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packing_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2,048 tokens."""
     return packing.pack(read_table(spark, tables_dir, "documents"))
+
+
+def similar_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that near copies link, by their smallest doc_id."""
+    return shingle_join.link_similar(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_strings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes removed from every document because they occur elsewhere too."""
+    cleaned = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

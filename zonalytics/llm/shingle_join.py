@@ -215,3 +215,14 @@ def link_similar(docs: DataFrame) -> DataFrame:
     smallest = whole.groupBy("component").agg(F.min("doc").alias("smallest"))
     named = lambda c: F.nullif(F.col(c), F.lit(NO_ID))
     return whole.join(smallest, "component").select(named("doc").alias("doc_id"), F.col("n").alias("n_shingles"), named("smallest").alias("component_id"))
+
+
+def keep_one(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of similar documents: that with the
+    smallest doc_id, or any with none where none has one.  Rows without words
+    are similar to nothing; but of equal rows one stays in any case."""
+    key = next(n for n in ("row_key", "row_key_", "row_key__") if n not in docs.columns)
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    found = link_similar(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id").distinct()
+    first = keyed.select(key, doc_key().alias("doc")).join(found, key).groupBy("component_id").agg(F.min(F.struct("doc", key)).alias("first"))
+    return keyed.join(first.select(F.col("first")[key].alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)

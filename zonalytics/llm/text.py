@@ -41,9 +41,9 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
     for batch in batches:
         if not batch.num_rows:
             continue
-        texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_string())
+        texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary())
         if texts.null_count:
-            texts = texts.fill_null("")
+            texts = texts.fill_null(b"")
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
         body = texts.buffers()[2]
         data = np.frombuffer(body, dtype=np.uint8) if body is not None else np.zeros(0, np.uint8)
