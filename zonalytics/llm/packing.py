@@ -28,7 +28,8 @@ WINDOW = 2048
 END = 1
 SHARD_DOCUMENTS = 4_000
 #: Words whose tokens a worker remembers.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 400_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"
 #: Tokens of a seed that query the index: those that tell most.
 QUERY_TOKENS = 48
 K1, B = 1.2, 0.75
@@ -39,7 +40,8 @@ _CUT = PIECE + ", ids binary, signature long"
 
 class WordTokens(dict):
     """Token ids of words, as little-endian 32-bit bytes.  The tokenizer never
-    joins text across a space, so a text's ids are those of its words."""
+    joins text across a space, so a text's ids are those of its words.  The words
+    used since the table last filled up stay."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
@@ -47,18 +49,27 @@ class WordTokens(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-
-    def learn(self, words: list[str]) -> None:
-        new = list({w for w in words if w not in self})
-        if len(self) > CACHE_WORDS:
+        self.before: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        """Ids of a new word; letters and the marks behind them are encoded
+        apart, as the tokenizer does, since they recur in other words."""
+        letters = word.rstrip(MARKS)
+        if letters != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
+        elif word in self.before:
+            ids = self.before[word]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self) >= CACHE_WORDS:
+            self.before = dict(self)
             self.clear()
-            new = list(set(words))
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(encoded.ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        self.learn(words)
+        # The tokenizer ignores case; bytes.lower changes A-Z only.
+        words = text.encode().lower().decode().replace("\n", " ").split(" ")
         return b"".join(map(self.__getitem__, words))
 
 
