@@ -1,18 +1,19 @@
 """Exact similarity join of documents on five-word shingles.
 
 Two documents link when they share at least three quarters of all shingles
-they have together.  Each set is summed up by a sketch, its 32 smallest hashes.
-Linked sets share at least 8 of them but for one pair in a billion, so both
-hold a common hash among the sketch's rarest 25; documents meet in blocks by
+they have together.  Each set is summed up by a sketch, its 64 smallest hashes.
+Linked sets share at least 26 of them but for one pair in a billion, so both
+hold a common hash among the sketch's rarest 39; documents meet in blocks by
 these.  A hash frequent because of a shared passage thus makes no block unless
 the passage fills much of the document.
 
-Equal sets are one from the start.  In each block all members are first
-compared with one of them, which joins large groups of near copies by as many
-pairs as members.  What is still apart is searched with signature trees, whose
-nodes hold the OR of their members' token bitmaps and the range of their sizes:
-pairs of nodes are followed down only while their members may overlap enough.
-Every pair that comes out is checked on the full sets.
+Equal sets are one from the start.  Each other one is first compared with one
+member of its blocks, which joins large groups of near copies by as many pairs
+as members.  What is apart is searched with signature trees, whose nodes hold
+the OR of their members' token bitmaps and the range of their sizes: pairs of
+nodes are followed down only while their members may overlap enough.  Every
+pair that comes out is checked on the full sets; where a first comparison
+failed, the search is repeated between the groups found by then.
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -30,12 +30,14 @@ from .components import connected_components
 from .text import NO_ID, U64, Block, Hashes, blocks, doc_key, map_texts, mix, words
 
 SHINGLE = 5
-SKETCH = 32
+SKETCH = 64
+#: Hashes of a full sketch that linked sets share at least.
+SHARED = 26
 PERCENT = 75
 #: Members compared at once; a larger block is searched in pairs of such parts.
 PART = 4096
 FANOUT = 8
-WORDS = 8  # 64-bit words of a bitmap
+WORDS = 32  # 64-bit words of a bitmap
 
 
 def shingle_sets(block: Block) -> list[np.ndarray]:
@@ -59,16 +61,27 @@ def shingle_sets(block: Block) -> list[np.ndarray]:
     return out
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    row = TaskContext.get().partitionId() << 40
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         sets = shingle_sets(block)
         size = np.array([len(s) for s in sets], np.int64)
         total = [[int(mix(s + U64(seed)).sum(dtype=U64).astype(np.int64)) for s in sets] for seed in (1, 2)]
-        lists = lambda parts: pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts).view(np.int64)))
-        columns = [block.rows.column(0), pa.array(np.arange(row, row + len(sets))), pa.array(size), *map(pa.array, total), lists([s[:SKETCH] for s in sets]), lists(sets)]
-        row += len(sets)
-        yield pa.RecordBatch.from_arrays(columns, ["doc", "row", "n", "h1", "h2", "sketch", "shingles"])
+        columns = [*block.rows.columns[:2], pa.array(size), *map(pa.array, total), _lists([s[:SKETCH] for s in sets])]
+        yield pa.RecordBatch.from_arrays(columns, ["doc", "row", "n", "h1", "h2", "sketch"])
+
+
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        yield pa.RecordBatch.from_arrays([block.rows.column(0), _lists(shingle_sets(block))], ["row", "shingles"])
+
+
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts).view(np.int64)))
+
+
+def least_shared(length):
+    """How many hashes sketches of this length share at least when they link."""
+    return length * SHARED // SKETCH
 
 
 class SignatureTree:
@@ -96,7 +109,7 @@ class SignatureTree:
         bits2, low2, high2, spare2, least2 = (x[b] for x in other.levels[level])
         sizes = (100 * high >= PERCENT * low2) & (100 * high2 >= PERCENT * low)
         overlap = np.bitwise_count(bits & bits2).sum(axis=1) + np.minimum(spare, spare2)
-        return sizes & (overlap >= np.maximum(np.minimum(least, least2) // 4, 1))
+        return sizes & (overlap >= np.maximum(least_shared(np.minimum(least, least2)), 1))
 
     def pairs(self, other: SignatureTree) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of members that no bound rules out, by walking both trees down
@@ -148,32 +161,47 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from found()
 
 
-def similar(a: Column, b: Column) -> Column:
-    """Whether two sets of shingles are similar enough to link."""
-    shared = F.size(F.array_intersect(a, b))
-    return 100 * shared >= PERCENT * (F.size(a) + F.size(b) - shared)
+def _likely(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches share enough."""
+    side = lambda name: distinct.select(F.col("row").alias(name), F.col("sketch").alias(f"of_{name}"))
+    least = F.floor(F.least(F.size("of_a"), F.size("of_b")) * SHARED / SKETCH)
+    enough = F.size(F.array_intersect("of_a", "of_b")) >= F.greatest(least, F.lit(1))
+    return pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(enough).select("a", "b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that link: sketches first, then the full sets."""
-    side = lambda name, column: sets.select(F.col("row").alias(name), F.col(column).alias(f"of_{name}"))
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that link by their full sets."""
+    side = lambda name: sets.select(F.col("row").alias(name), F.col("shingles").alias(f"of_{name}"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    enough = shared >= F.greatest(F.floor(F.least(F.size("of_a"), F.size("of_b")) / 4), F.lit(1))
-    likely = pairs.distinct().join(side("a", "sketch"), "a").join(side("b", "sketch"), "b").filter(enough).select("a", "b")
-    return likely.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").filter(similar(F.col("of_a"), F.col("of_b"))).select("a", "b")
+    union = F.size("of_a") + F.size("of_b") - shared
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(100 * shared >= PERCENT * union).select("a", "b")
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
+def _blocks(distinct: DataFrame) -> DataFrame:
     """token and row: each set under the rarest hashes of its sketch, without
     those that no other set has."""
-    tokens = sets.select("row", F.explode("sketch").alias("token"))
-    common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
-    ranked = tokens.join(common, "token").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("times", "token"))).alias("common"))
-    length = F.size("sketch")
-    alone = length - F.size("common")
-    kept = F.greatest(length - F.floor(length / 4).cast("int") + 1 - alone, F.lit(0))
-    chosen = ranked.join(sets.select("row", "sketch"), "row").select("row", F.slice("common", 1, kept).alias("common"))
-    return chosen.select("row", F.explode("common.token").alias("token"))
+    tokens = distinct.select("row", F.size("sketch").alias("length"), F.explode("sketch").alias("token"))
+    common = tokens.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("token"))).filter("times > 1")
+    ranked = common.groupBy("row", "length").agg(F.sort_array(F.collect_list(F.struct("times", "token"))).alias("common"))
+    alone = F.col("length") - F.size("common")
+    kept = F.greatest(F.col("length") - F.floor(F.col("length") * SHARED / SKETCH).cast("int") + 1 - alone, F.lit(0))
+    return ranked.select("row", F.explode(F.slice("common", 1, kept)["token"]).alias("token"))
+
+
+def _candidates(block: DataFrame, groups: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Pairs that signature trees find between different ``groups`` (row,
+    component) in each block; a row without a group is one of its own."""
+    grouped = block.join(groups, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    same = F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("same")
+    open_blocks = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"), same).filter("low != high")
+    # Blocks with the same members need one search.
+    once = open_blocks.groupBy("size", "same").agg(F.min("token").alias("token"))
+    placed = grouped.join(once, "token").withColumn("parts", F.ceil(F.col("size") / PART).cast("int")).withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
+    spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    searched = spread.select("token", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "row", "component")
+    place = ["token", "low", "high"]
+    ordered = searched.join(distinct.select("row", "n", "sketch"), "row").repartition(*place).sortWithinPartitions(*place)
+    return cut_lineage(_likely(map_texts(ordered, _search, "a long, b long"), distinct), "candidates")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -184,34 +212,29 @@ def link_similar(docs: DataFrame) -> DataFrame:
     without a doc_id are linked like others and give a component its id only
     as null, when it has no other.
     """
-    texts = docs.select(doc_key().alias("doc"), "text")
-    sets = cut_lineage(map_texts(texts, _sets, "doc long, row long, n long, h1 long, h2 long, sketch array<long>, shingles array<long>"), "shingle_sets")
-    filled = sets.filter("n > 0")
+    texts = docs.select(doc_key().alias("doc"), F.xxhash64("doc_id", "text").alias("row"), "text")
+    sketches = cut_lineage(map_texts(texts, _sketches, "doc long, row long, n long, h1 long, h2 long, sketch array<long>"), "sketches")
+    filled = sketches.filter("n > 0").drop("doc").dropDuplicates(["row"])
     first = filled.groupBy("n", "h1", "h2").agg(F.min("row").alias("first"))
     members = cut_lineage(filled.select("row", "n", "h1", "h2").join(first, ["n", "h1", "h2"]).select("row", "first"), "equal_sets")
-    distinct = filled.join(first.select(F.col("first").alias("row")), "row", "left_semi")
+    distinct = cut_lineage(filled.join(members.filter("row = first").select("row"), "row", "left_semi").select("row", "n", "sketch"), "distinct_sets")
     block = cut_lineage(_blocks(distinct), "similar_blocks")
 
     pivots = block.groupBy("token").agg(F.min("row").alias("pivot"))
     met = block.join(pivots, "token").filter("row != pivot").groupBy("row", "pivot").count()
     best = met.groupBy("row").agg(F.max(F.struct("count", "pivot")).alias("best")).select(F.col("row").alias("a"), F.col("best.pivot").alias("b"))
-    near = cut_lineage(_verified(best, distinct), "links")
-    groups = connected_components(near).withColumnRenamed("id", "row")
-
-    grouped = block.join(groups, "row", "left").withColumn("component", F.coalesce("component", "row"))
-    open_blocks = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("same")).filter("low != high")
-    # Blocks with the same members need one search.
-    once = open_blocks.groupBy("size", "same").agg(F.min("token").alias("token"))
-    parts = F.ceil(F.col("size") / PART).cast("int")
-    placed = grouped.join(once, "token").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
-    spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    searched = spread.select("token", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "row", "component")
-    with_sketch = searched.join(distinct.select("row", "n", "sketch"), "row").repartition("token", "low", "high").sortWithinPartitions("token", "low", "high")
-    candidates = cut_lineage(map_texts(with_sketch, _search, "a long, b long"), "candidates")
-    links = near.unionByName(_verified(candidates, distinct)).unionByName(members.select(F.col("row").alias("a"), F.col("first").alias("b")))
-    found = connected_components(links).withColumnRenamed("id", "row")
-
-    whole = sets.select("doc", "row", "n").join(found, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    near = cut_lineage(_likely(best, distinct), "near_pivots")
+    pairs = near.unionByName(_candidates(block, near.select(F.col("a").alias("row"), F.col("b").alias("component")), distinct))
+
+    # Only sets in some pair are needed in full, here and in the second search.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    sets = cut_lineage(map_texts(texts.select("row", "text").join(needed, "row").dropDuplicates(["row"]), _full_sets, "row long, shingles array<long>"), "shingle_sets")
+    links = cut_lineage(_linked(pairs, sets), "links")
+    groups = connected_components(links).withColumnRenamed("id", "row")
+    links = links.unionByName(_linked(_candidates(block, groups, distinct), sets))
+    found = connected_components(links.unionByName(members.select(F.col("row").alias("a"), F.col("first").alias("b")))).withColumnRenamed("id", "row")
+
+    whole = sketches.select("doc", "row", "n").join(found, "row", "left").withColumn("component", F.coalesce("component", "row"))
     smallest = whole.groupBy("component").agg(F.min("doc").alias("smallest"))
     named = lambda c: F.nullif(F.col(c), F.lit(NO_ID))
     return whole.join(smallest, "component").select(named("doc").alias("doc_id"), F.col("n").alias("n_shingles"), named("smallest").alias("component_id"))
