@@ -130,6 +130,24 @@ class SignatureTree:
             a, b = a[inside], b[inside]
 
 
+def shared_hashes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Per row: how many of the smallest SKETCH hashes that two sketches have
+    together are in both.  Sketches are rows of SKETCH hashes."""
+    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
+    twice = both[:, 1:] == both[:, :-1]
+    rank = np.arange(1, both.shape[1]) - np.cumsum(twice, axis=1)
+    return (twice & (rank < SKETCH)).sum(axis=1)
+
+
+def _padded(sketches: list[np.ndarray], filler: int) -> np.ndarray:
+    """Sketches as rows of SKETCH hashes, filled up with values that no other
+    side has."""
+    rows = np.tile(U64(2**64 - 1 - filler) - np.arange(SKETCH, dtype=U64), (len(sketches), 1))
+    for row, sketch in zip(rows, sketches, strict=True):
+        row[: len(sketch)] = sketch.view(U64)
+    return rows
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of each group of rows with the same token and parts;
     the rows come sorted by these."""
@@ -144,7 +162,13 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = trees[0].pairs(trees[-1])
         left, right = sides[0][left], sides[-1][right]
         apart = component[left] != component[right]
-        yield pa.RecordBatch.from_arrays([pa.array(row[left[apart]]), pa.array(row[right[apart]])], ["a", "b"])
+        left, right = left[apart], right[apart]
+        length, rows = np.array([len(s) for s in sketches]), [_padded(sketches, f) for f in (0, SKETCH)]
+        for at in range(0, len(left), 20_000):
+            a, b = left[at : at + 20_000], right[at : at + 20_000]
+            likely = shared_hashes(rows[0][a], rows[1][b]) >= np.maximum(least_shared(np.minimum(length[a], length[b])), 1)
+            low, high = np.minimum(row[a], row[b])[likely], np.maximum(row[a], row[b])[likely]
+            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
 
     last = None
     for batch in batches:
@@ -201,7 +225,7 @@ def _candidates(block: DataFrame, groups: DataFrame, distinct: DataFrame) -> Dat
     searched = spread.select("token", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "row", "component")
     place = ["token", "low", "high"]
     ordered = searched.join(distinct.select("row", "n", "sketch"), "row").repartition(*place).sortWithinPartitions(*place)
-    return cut_lineage(_likely(map_texts(ordered, _search, "a long, b long"), distinct), "candidates")
+    return cut_lineage(map_texts(ordered, _search, "a long, b long").distinct(), "candidates")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
