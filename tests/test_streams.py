@@ -124,3 +124,10 @@ def test_consumer_retries_and_reuse(spark):
     assert dlq == 2
     run_consumer(spark, consumer, (f"{run}/topic/*/*.parquet", None), f"{run}/ck")
     assert consumer.answers().count() == 5
+
+
+def test_attempts_that_never_completed_are_not_read(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1), ("a", 2)], "topic string, value int")
+    topics.publish(rows, str(tmp_path), 0, ["a"])
+    rows.drop("topic").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(tmp_path / "a" / "batch-000000000001-lost"))
+    assert topics.read_published(spark, str(tmp_path), "a").count() == 2

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from zonalytics.functions.numeric import histogram_bucket, histogram_edge
 from zonalytics.operators.buildings import passes_confidence
-from zonalytics.operators.membership import INLINE_ZONE_LIMIT, small_catalog
 from zonalytics.sources.zones import UNKNOWN_ZONE_AREA
 
 DISTRIBUTION_TYPE = "array<struct<bucket:int,min:double,max:double,count:bigint>>"
@@ -239,15 +238,10 @@ def threshold_curve(members: DataFrame, zones: DataFrame, steps: int = 20) -> Da
 def pair_density_matrix(members: DataFrame, zones: DataFrame, conf: float = 0.0) -> DataFrame:
     """Q4 for every ordered pair of catalog zones, a zone with itself included.
 
-    The pairs come from the catalog's ids (checked to be at most a few
-    hundred), never from the data.
+    The pairs join the catalog with itself, never with the data.
     """
-    rows = small_catalog(zones)
-    if rows is None:
-        raise ValueError("the pair matrix needs a catalog of at most %d zones" % INLINE_ZONE_LIMIT)
     dens = q3_density(members, zones, conf)
-    others = F.array(*[F.lit(r["zone_id"]) for r in rows]) if rows else F.array().cast("array<string>")
-    pairs = zones.select(F.col("zone_id").alias("zone_a"), F.explode(others).alias("zone_b"))
+    pairs = zones.select(F.col("zone_id").alias("zone_a")).crossJoin(zones.select(F.col("zone_id").alias("zone_b")))
     return density_compare(dens, pairs).select("zone_a", "zone_b", "density_a", "density_b", "winner")
 
 

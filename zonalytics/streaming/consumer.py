@@ -69,10 +69,11 @@ class RequestConsumer:
     # -- one micro-batch ------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         origin = J.parse(F.col("msg_value"))
+        offset = F.get_json_object("msg_value", "$.origin.offset").try_cast("bigint")
         d = with_request_key(dead_letter_reason(decode_requests(batch, keep_raw=True))).select(
             "*",
             F.coalesce(J.integer(origin, "$.origin.partition"), F.col("kafka_partition")).alias("origin_partition"),
-            F.coalesce(J.integer(origin, "$.origin.offset").cast("bigint"), F.col("kafka_offset")).alias("origin_offset"),
+            F.coalesce(offset, F.col("kafka_offset")).alias("origin_offset"),
         ).persist()
         try:
             self._process(d, batch_id)
@@ -124,7 +125,7 @@ class RequestConsumer:
                 "request_key", F.col("ts").alias("computed_at"),
                 (F.col("ts") + F.make_dt_interval(secs=F.lit(self.ttl_s))).alias("expires_at"), "answer",
             )
-            merged = self._prune(R.upsert_results(stored, new_results))
+            merged = self._prune(R.upsert_results(stored, new_results), d)
             # A hit takes its key's answer from a miss of this batch or, failing
             # that, from the stored results as read before this batch.
             batch_answer = computed.groupBy("request_key").agg(F.max("answer").alias("_batch"))
@@ -170,14 +171,17 @@ class RequestConsumer:
         if merged is not None:
             self._store(merged, batch_id)
 
-    def _prune(self, results: DataFrame) -> DataFrame:
-        """Drops results expired well before the newest write; they can no
-        longer serve a request arriving in time order, so the table stays as
-        large as the set of recently requested keys."""
-        newest = results.agg(F.max("computed_at").alias("_newest"))
+    def _prune(self, results: DataFrame, batch: DataFrame) -> DataFrame:
+        """Drops results expired well before the broker time of the batch's
+        first new request; they can no longer serve a request arriving in time
+        order, so the table stays as large as the set of recently requested
+        keys.  Envelope times decide nothing, as clients set them, nor do
+        retries, whose broker time is that of their return."""
+        is_new = F.coalesce("retry_count", F.lit(0)) == 0
+        newest = batch.agg(F.min(F.when(is_new, F.col("kafka_ts"))).alias("_newest"))
         slack = F.make_dt_interval(secs=F.lit(self.retention_s))
         return results.join(F.broadcast(newest), how="inner").filter(
-            F.col("expires_at") > F.col("_newest") - slack).drop("_newest")
+            F.col("_newest").isNull() | (F.col("expires_at") > F.col("_newest") - slack)).drop("_newest")
 
     def _marks(self, cacheable: DataFrame, stored: DataFrame) -> DataFrame:
         """Hit or miss per cacheable row, seeded with the stored results'
@@ -215,14 +219,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def run_consumer(spark: SparkSession, consumer: RequestConsumer, requests: tuple[str, str | None], checkpoint: str,
-                 fmt: str = "parquet", max_runs: int = 10) -> None:
+                 fmt: str = "parquet") -> None:
     """Runs the consumer until the request and retry topics are drained.
 
     Requeued requests land in the retry topic after a run has fixed its end
     offsets, so the job is started again from its checkpoint until a run
     reads nothing new.
     """
-    for _ in range(max_runs):
+    while True:
         stream = request_stream(spark, requests, retry_root=consumer.topics_root, fmt=fmt)
         query = (stream.writeStream.option("checkpointLocation", checkpoint)
                  .foreachBatch(consumer.process).trigger(availableNow=True).start())
@@ -230,4 +234,3 @@ def run_consumer(spark: SparkSession, consumer: RequestConsumer, requests: tuple
         progress = query.recentProgress
         if sum(p["numInputRows"] for p in progress) == 0:
             return
-    raise RuntimeError(f"requests still pending after {max_runs} runs")
