@@ -35,7 +35,9 @@ SKETCH = 64
 SHARED = 26
 PERCENT = 75
 #: Members compared at once; a larger block is searched in pairs of such parts.
-PART = 4096
+PART = 1024
+#: Pairs of nodes tested at once.
+TESTS = 50_000
 FANOUT = 8
 WORDS = 32  # 64-bit words of a bitmap
 
@@ -117,7 +119,8 @@ class SignatureTree:
         level = min(len(self.levels), len(other.levels)) - 1
         a, b = (x.ravel() for x in np.meshgrid(np.arange(len(self.levels[level][0])), np.arange(len(other.levels[level][0]))))
         while True:
-            keep = self.possible(other, level, a, b)
+            tests = [self.possible(other, level, a[i : i + TESTS], b[i : i + TESTS]) for i in range(0, max(len(a), 1), TESTS)]
+            keep = np.concatenate(tests)
             if self is other:
                 keep &= a <= b
             a, b = a[keep], b[keep]
