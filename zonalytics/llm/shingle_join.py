@@ -258,8 +258,10 @@ def link_similar(docs: DataFrame) -> DataFrame:
     sets = cut_lineage(map_texts(texts.select("row", "text").join(needed, "row").dropDuplicates(["row"]), _full_sets, "row long, shingles array<long>"), "shingle_sets")
     links = cut_lineage(_linked(pairs, sets), "links")
     groups = connected_components(links).withColumnRenamed("id", "row")
-    links = links.unionByName(_linked(_candidates(block, groups, distinct), sets))
-    found = connected_components(links.unionByName(members.select(F.col("row").alias("a"), F.col("first").alias("b")))).withColumnRenamed("id", "row")
+    more = _linked(_candidates(block, groups, distinct), sets)
+    known = groups.select(F.col("row").alias("a"), F.col("component").alias("b"))
+    whole_groups = connected_components(known.unionByName(more)).withColumnRenamed("id", "first")
+    found = members.join(whole_groups, "first", "left").select("row", F.coalesce("component", "first").alias("component"))
 
     whole = sketches.select("doc", "row", "n").join(found, "row", "left").withColumn("component", F.coalesce("component", "row"))
     smallest = whole.groupBy("component").agg(F.min("doc").alias("smallest"))
