@@ -17,6 +17,8 @@ Two strategies give the same arrays:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def in_box(lat: Column, lon: Column, lat_min, lat_max, lon_min, lon_max) -> Colu
     return (lat >= lat_min) & (lat <= lat_max) & (lon >= lon_min) & (lon <= lon_max)
 
 
+def _is_box(row) -> bool:
+    """Whether all bounds are numbers; a zone without them holds nothing."""
+    return all(row[b] is not None and not math.isnan(row[b]) for b in BOUNDS)
+
+
 def small_catalog(zones: DataFrame, limit: int = INLINE_ZONE_LIMIT) -> list | None:
     """The catalog rows when there are at most ``limit`` of them, else None."""
     rows = zones.select("zone_id", *BOUNDS).limit(limit + 1).collect()
@@ -46,7 +53,7 @@ def small_catalog(zones: DataFrame, limit: int = INLINE_ZONE_LIMIT) -> list | No
 def _inline_zone_ids(lat: Column, lon: Column, rows: list) -> Column:
     hits = []
     for r in rows:
-        if r["zone_id"] is None or any(r[b] is None for b in BOUNDS):
+        if r["zone_id"] is None or not _is_box(r):
             continue
         cond = in_box(lat, lon, F.lit(r["lat_min"]), F.lit(r["lat_max"]), F.lit(r["lon_min"]), F.lit(r["lon_max"]))
         hits.append(F.when(cond, F.lit(r["zone_id"])))
@@ -57,7 +64,7 @@ def _inline_zone_ids(lat: Column, lon: Column, rows: list) -> Column:
 
 def envelope_filter(lat: Column, lon: Column, rows: list) -> Column | None:
     """A literal predicate on the catalog's outer box, which reaches the scan."""
-    boxes = [r for r in rows if all(r[b] is not None for b in BOUNDS)]
+    boxes = [r for r in rows if _is_box(r)]
     if not boxes:
         return None
     return in_box(

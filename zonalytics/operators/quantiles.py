@@ -1,11 +1,9 @@
 """Exact percentiles without gathering a group into one task.
 
-Values are range-partitioned by (group keys, value), so one large group is
-spread over many tasks in order.  Counting rows per (partition, group) gives,
-by a running sum over that small table, where each group's ranks start in
-each partition; only the slices holding a wanted rank are then ranked
-locally.  The range exchange is shared by both branches of the plan, so the
-partition boundaries are the same for counting and for picking.
+Equal values are first counted, so a value that many rows share costs one row.
+A group's distinct values fall into buckets that keep their order and depend on
+the value alone; a running sum over the bucket totals tells which buckets hold
+the wanted ranks, and a running sum inside those finds the values.
 
 Two definitions are offered:
 
@@ -16,38 +14,41 @@ Two definitions are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+#: Buckets per unit of log(1 + value): values in one differ by 0.1% at most, or by 0.001 near 0.
+BUCKETS = 1000
 
 
-def select_ranks(values: DataFrame, keys: list[str], value: str, wanted: DataFrame, parts: int | None = None) -> DataFrame:
+def _bucket(value: Column) -> Column:
+    """A number that never falls as the value rises; NaN counts as the largest."""
+    v = value.cast("double")
+    size = F.least(F.log1p(F.abs(v)), F.lit(1e6))
+    return F.floor(F.when(v < 0, -size).otherwise(size) * BUCKETS)
+
+
+def select_ranks(values: DataFrame, keys: list[str], value: str, wanted: DataFrame) -> DataFrame:
     """Values at 1-based ranks (ascending) per group.
 
     ``values`` holds ``keys`` and a non-null ``value``; ``wanted`` holds
     ``keys`` and ``_rank``.  Returns ``keys, _rank, _value``.
     """
-    parts = parts or _partitions(values)
-    ordered = values.select(*keys, value).repartitionByRange(parts, *[F.col(k) for k in keys], F.col(value))
-    tagged = ordered.withColumn("_pid", F.spark_partition_id())
-    if values.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Without exchange reuse each branch would sample its own boundaries.
-        tagged = tagged.persist()
-    slices = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = slices.withColumn("_end", F.sum("_c").over(w)).withColumn("_start", F.col("_end") - F.col("_c"))
-    hits = (
-        wanted.join(offsets, keys)
-        .filter((F.col("_rank") > F.col("_start")) & (F.col("_rank") <= F.col("_end")))
-        .select(*keys, "_rank", "_pid", (F.col("_rank") - F.col("_start")).alias("_local"))
+    weighted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_bucket", _bucket(F.col(value)))
+    totals = weighted.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_total"))
+    below = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    ends = totals.withColumn("_end", F.sum("_total").over(below))
+    start = F.col("_end") - F.col("_total")
+    hits = wanted.join(ends, keys).filter((F.col("_rank") > start) & (F.col("_rank") <= F.col("_end"))).select(
+        *keys, "_bucket", "_rank", (F.col("_rank") - start).alias("_local")
+    )
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = weighted.withColumn("_upto", F.sum("_c").over(inside))
+    local = F.col("_local")
+    return ranked.join(hits, [*keys, "_bucket"]).filter((local > F.col("_upto") - F.col("_c")) & (local <= F.col("_upto"))).select(
+        *keys, "_rank", F.col(value).alias("_value")
     )
-    needed = hits.select("_pid", *keys).distinct()
-    local = Window.partitionBy("_pid", *keys).orderBy(value)
-    ranked = tagged.join(needed, ["_pid", *keys]).withColumn("_local", F.row_number().over(local))
-    return ranked.join(hits, ["_pid", *keys, "_local"]).select(*keys, "_rank", F.col(value).alias("_value"))
 
 
 def exact_percentiles(values: DataFrame, keys: list[str], value: str, probs: list[float], method: str = "linear",
@@ -96,5 +97,5 @@ def exact_percentiles(values: DataFrame, keys: list[str], value: str, probs: lis
 def global_percentiles(values: DataFrame, value: str, probs: list[float], method: str = "linear",
                        names: list[str] | None = None) -> DataFrame:
     """Percentiles over all rows, as one row; a single group is still spread
-    over all range partitions."""
+    over its buckets."""
     return exact_percentiles(values.withColumn("_all", F.lit(0)), ["_all"], value, probs, method, names).drop("_all")

@@ -17,13 +17,15 @@ running in one task, each key's timeline is cut into fixed time chunks:
 3. per (key, chunk): the misses are marked from that expiry.
 
 Steps 1 and 3 group the same shuffled rows (the exchange is reused through a
-cogroup); step 2 sees only the candidate rows, a ttl / chunk fraction of the
-requests.  Chains inside a chunk are walked vectorised; a chain has at most
-chunk / ttl + 1 misses.
+cogroup); step 2 sees only the candidate rows that differ in where they lead.
+A task holds a bounded number of rows, whole groups at a time.  Chains inside a
+chunk are walked vectorised; a chain has at most chunk / ttl + 1 misses.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,6 +42,9 @@ _ORDER = ["_t", "request_id", "kafka_partition", "kafka_offset"]
 # a chunk plus the longest ttl must stay below _SPAN microseconds (about 12 days).
 _SPAN = 1 << 40
 _NONE = np.iinfo(np.int64).min
+# Rows a task takes at once, but for a larger group; this also keeps group
+# numbers far below 2^23, where group * _SPAN would leave 64 bits.
+_ROWS = 200_000
 
 
 def cacheable(prepared: DataFrame) -> DataFrame:
@@ -80,6 +85,24 @@ def _ranges(lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
     return np.arange(total) + offsets
 
 
+def _whole_groups(batches: Iterator[pd.DataFrame], cols: list[str], rows: int | None = None) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``cols`` in frames of about ``rows`` that split no group."""
+    rows = rows or _ROWS
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        if sum(map(len, held)) >= rows:
+            same = np.logical_and.reduce([(batch[c] == held[-1][c].iloc[-1]).to_numpy() for c in cols])
+            cut = len(batch) if same.all() else int(np.argmin(same))
+            if cut < len(batch):
+                yield pd.concat([*held, batch.iloc[:cut]], ignore_index=True)
+                held, batch = [], batch.iloc[cut:]
+        held.append(batch)
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 class _Timeline:
     """Requests of many (key, chunk) groups of one partition, sorted, on one axis."""
 
@@ -112,26 +135,28 @@ def _walk_to_end(nxt: np.ndarray, cur: np.ndarray, end: np.ndarray) -> np.ndarra
 
 
 def _candidates_fn(ttls: list[int], chunk: int):
-    """Step 1: per group, each possible first miss and the chunk's last miss after it."""
+    """Step 1: per group, each possible first miss and the chunk's last miss
+    after it.  Of neighbours that lead to the same last miss the latest stays,
+    which is enough to look the last miss up from any expiry."""
     cols = ["request_key", "_chunk", "_ttl", "_cand", "_exit"]
 
     def fn(batches):
-        parts = list(batches)
-        if not parts:
-            return
-        tl = _Timeline(pd.concat(parts, ignore_index=True), chunk)
-        keys = tl.pdf["request_key"].to_numpy()[tl.starts]
-        chunks = tl.pdf["_chunk"].to_numpy(dtype=np.int64)[tl.starts]
-        for ttl in ttls:
-            nxt = tl.next_miss(ttl)
-            # Earlier misses expire before chunk start + ttl, so the first miss
-            # of the chunk is at most the first row at or after that point.
-            last_cand = np.minimum(tl.first_at_or_after(np.full(len(tl.starts), ttl)), tl.ends - 1)
-            cand = _ranges(tl.starts, last_cand + 1)
-            g = tl.gid[cand]
-            ends = _walk_to_end(nxt, cand.copy(), tl.ends[g])
-            yield pd.DataFrame({"request_key": keys[g], "_chunk": chunks[g], "_ttl": ttl,
-                                "_cand": tl.t[cand], "_exit": tl.t[ends]}, columns=cols)
+        for pdf in _whole_groups(batches, ["request_key", "_chunk"]):
+            tl = _Timeline(pdf, chunk)
+            keys = tl.pdf["request_key"].to_numpy()[tl.starts]
+            chunks = tl.pdf["_chunk"].to_numpy(dtype=np.int64)[tl.starts]
+            for ttl in ttls:
+                nxt = tl.next_miss(ttl)
+                # Earlier misses expire before chunk start + ttl, so the first miss
+                # of the chunk is at most the first row at or after that point.
+                last_cand = np.minimum(tl.first_at_or_after(np.full(len(tl.starts), ttl)), tl.ends - 1)
+                cand = _ranges(tl.starts, last_cand + 1)
+                g = tl.gid[cand]
+                ends = _walk_to_end(nxt, cand.copy(), tl.ends[g])
+                last = np.r_[(ends[1:] != ends[:-1]) | (g[1:] != g[:-1]), True]
+                g, cand, ends = g[last], cand[last], ends[last]
+                yield pd.DataFrame({"request_key": keys[g], "_chunk": chunks[g], "_ttl": ttl,
+                                    "_cand": tl.t[cand], "_exit": tl.t[ends]}, columns=cols)
     return fn
 
 
@@ -140,34 +165,31 @@ def _fold_fn(chunk: int):
     cols = ["request_key", "_ttl", "_chunk", "_entry"]
 
     def fn(batches):
-        parts = list(batches)
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        grp = _group_codes(pdf, ["request_key", "_ttl"])
-        seg = _group_codes(pdf, ["request_key", "_ttl", "_chunk"])
-        s_start, s_end = _segments(seg)
-        s_grp = grp[s_start]
-        g_start, _ = _segments(s_grp)
-        s_rank = np.arange(len(s_start)) - g_start[s_grp]
-        chunk_no = pdf["_chunk"].to_numpy(dtype=np.int64)[s_start]
-        ttl = pdf["_ttl"].to_numpy(dtype=np.int64)[s_start]
-        cand = pdf["_cand"].to_numpy(dtype=np.int64)
-        exit_ = pdf["_exit"].to_numpy(dtype=np.int64)
-        axis = seg * _SPAN + (cand - chunk_no[seg] * chunk)
-        entry = np.full(len(g_start), -np.inf)
-        entry_in = np.full(len(s_start), -np.inf)
-        for r in range(int(s_rank.max()) + 1 if len(s_rank) else 0):
-            s = np.flatnonzero(s_rank == r)
-            g = s_grp[s]
-            entry_in[s] = entry[g]
-            rel = np.where(np.isfinite(entry[g]), entry[g] - chunk_no[s] * chunk, 0.0)
-            rel = np.clip(rel, 0, _SPAN - 1).astype(np.int64)
-            pos = np.searchsorted(axis, s * _SPAN + rel, side="left")
-            found = pos < s_end[s]
-            entry[g[found]] = (exit_[pos[found]] + ttl[s[found]]).astype(float)
-        yield pd.DataFrame({"request_key": pdf["request_key"].to_numpy()[s_start], "_ttl": ttl,
-                            "_chunk": chunk_no, "_entry": entry_in}, columns=cols)
+        for pdf in _whole_groups(batches, ["request_key", "_ttl"]):
+            grp = _group_codes(pdf, ["request_key", "_ttl"])
+            seg = _group_codes(pdf, ["request_key", "_ttl", "_chunk"])
+            s_start, s_end = _segments(seg)
+            s_grp = grp[s_start]
+            g_start, _ = _segments(s_grp)
+            s_rank = np.arange(len(s_start)) - g_start[s_grp]
+            chunk_no = pdf["_chunk"].to_numpy(dtype=np.int64)[s_start]
+            ttl = pdf["_ttl"].to_numpy(dtype=np.int64)[s_start]
+            cand = pdf["_cand"].to_numpy(dtype=np.int64)
+            exit_ = pdf["_exit"].to_numpy(dtype=np.int64)
+            axis = seg * _SPAN + (cand - chunk_no[seg] * chunk)
+            entry = np.full(len(g_start), -np.inf)
+            entry_in = np.full(len(s_start), -np.inf)
+            for r in range(int(s_rank.max()) + 1 if len(s_rank) else 0):
+                s = np.flatnonzero(s_rank == r)
+                g = s_grp[s]
+                entry_in[s] = entry[g]
+                rel = np.where(np.isfinite(entry[g]), entry[g] - chunk_no[s] * chunk, 0.0)
+                rel = np.clip(rel, 0, _SPAN - 1).astype(np.int64)
+                pos = np.searchsorted(axis, s * _SPAN + rel, side="left")
+                found = pos < s_end[s]
+                entry[g[found]] = (exit_[pos[found]] + ttl[s[found]]).astype(float)
+            yield pd.DataFrame({"request_key": pdf["request_key"].to_numpy()[s_start], "_ttl": ttl,
+                                "_chunk": chunk_no, "_entry": entry_in}, columns=cols)
     return fn
 
 
@@ -176,34 +198,32 @@ def _mark_fn(ttls: list[int], chunk: int):
     cols = ["request_key", "request_id", "kafka_partition", "kafka_offset", "_t", "_ttl", "_miss", "_last"]
 
     def fn(batches):
-        parts = list(batches)
-        if not parts:
-            return
-        tl = _Timeline(pd.concat(parts, ignore_index=True), chunk)
-        n = len(tl.t)
-        for ttl in ttls:
-            entry = tl.pdf[f"_entry{ttl}"].to_numpy(dtype=float)[tl.starts]
-            finite = np.isfinite(entry)
-            rel = np.clip(np.where(finite, entry - tl.base, 0.0), 0, _SPAN - 1).astype(np.int64)
-            nxt = tl.next_miss(ttl)
-            miss = np.zeros(n, dtype=bool)
-            cur = tl.first_at_or_after(rel)
-            live = cur < tl.ends
-            cur, end = cur[live], tl.ends[live]
-            while len(cur):
-                miss[cur] = True
-                cur = nxt[cur]
-                keep = cur < end
-                cur, end = cur[keep], end[keep]
-            run = np.maximum.accumulate(np.where(miss, np.arange(n), -1)) if n else np.zeros(0, dtype=np.int64)
-            inside = run >= tl.starts[tl.gid]
-            carried = np.where(finite, np.where(finite, entry, 0) - ttl, _NONE).astype(np.int64)[tl.gid]
-            last = np.where(inside, tl.t[np.maximum(run, 0)], carried)
-            yield pd.DataFrame({
-                "request_key": tl.pdf["request_key"], "request_id": tl.pdf["request_id"],
-                "kafka_partition": tl.pdf["kafka_partition"], "kafka_offset": tl.pdf["kafka_offset"],
-                "_t": tl.t, "_ttl": ttl, "_miss": miss, "_last": last,
-            }, columns=cols)
+        for pdf in _whole_groups(batches, ["request_key", "_chunk"]):
+            tl = _Timeline(pdf, chunk)
+            n = len(tl.t)
+            for ttl in ttls:
+                entry = tl.pdf[f"_entry{ttl}"].to_numpy(dtype=float)[tl.starts]
+                finite = np.isfinite(entry)
+                rel = np.clip(np.where(finite, entry - tl.base, 0.0), 0, _SPAN - 1).astype(np.int64)
+                nxt = tl.next_miss(ttl)
+                miss = np.zeros(n, dtype=bool)
+                cur = tl.first_at_or_after(rel)
+                live = cur < tl.ends
+                cur, end = cur[live], tl.ends[live]
+                while len(cur):
+                    miss[cur] = True
+                    cur = nxt[cur]
+                    keep = cur < end
+                    cur, end = cur[keep], end[keep]
+                run = np.maximum.accumulate(np.where(miss, np.arange(n), -1)) if n else np.zeros(0, dtype=np.int64)
+                inside = run >= tl.starts[tl.gid]
+                carried = np.where(finite, np.where(finite, entry, 0) - ttl, _NONE).astype(np.int64)[tl.gid]
+                last = np.where(inside, tl.t[np.maximum(run, 0)], carried)
+                yield pd.DataFrame({
+                    "request_key": tl.pdf["request_key"], "request_id": tl.pdf["request_id"],
+                    "kafka_partition": tl.pdf["kafka_partition"], "kafka_offset": tl.pdf["kafka_offset"],
+                    "_t": tl.t, "_ttl": ttl, "_miss": miss, "_last": last,
+                }, columns=cols)
     return fn
 
 

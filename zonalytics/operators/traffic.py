@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonalytics.session import cut_lineage
+
 
 def first_copies(decoded: DataFrame) -> DataFrame:
     """One row per non-null request id: its first record by
@@ -71,37 +73,30 @@ def hot_keys(keyed: DataFrame, top: int = 10) -> DataFrame:
 def heavy_hitters(keyed: DataFrame, counters: int = 1000, support: float = 0.01) -> DataFrame:
     """Keys whose estimated share of records reaches ``support``, in one pass.
 
-    Each input partition keeps only its ``counters`` largest key counts (a
-    vectorised count per Arrow batch group); ``floor`` is the largest count it
-    dropped, an upper bound for any key it did not keep.  A key's estimate is
-    the sum over partitions of its kept count, or the partition's floor where
-    it was dropped.  Each partition overestimates by at most its floor, which
-    is at most its rows / counters, so the estimate lies in
-    [true, true + N / counters], and every key with share >= support is found.
+    Each input partition holds at most ``counters`` keys between batches: when
+    there are more, the count of the first one too many is taken off all, and
+    those left without any go.  What was taken off sums up to ``floor``, at most
+    rows / counters.  A key's estimate is what is left of its count plus every
+    partition's floor, so it lies in [true, true + N / counters], and every key
+    with share >= support is found.
     """
     import pandas as pd
 
     def summarize(batches):
-        parts = [b["request_key"] for b in batches]
-        if not parts:
-            return
-        counts = pd.concat(parts, ignore_index=True).value_counts()
-        n = int(counts.sum())
-        kept = counts.iloc[:counters]
-        floor = int(counts.iloc[counters]) if len(counts) > counters else 0
-        yield pd.DataFrame({"request_key": kept.index.astype(object), "cnt": kept.values.astype("int64"),
-                            "floor": floor, "n": 0})
-        yield pd.DataFrame({"request_key": [None], "cnt": [0], "floor": [floor], "n": [n]})
-
-    summaries = keyed.filter(F.col("request_key").isNotNull()).select("request_key").mapInPandas(
-        summarize, "request_key string, cnt long, floor long, n long"
-    )
-    totals = summaries.filter(F.col("request_key").isNull()).agg(
-        F.sum("floor").alias("_floors"), F.sum("n").alias("_n")
-    )
-    per_key = summaries.filter(F.col("request_key").isNotNull()).groupBy("request_key").agg(
-        F.sum(F.col("cnt") - F.col("floor")).alias("_excess")
-    )
+        counts, floor, n = pd.Series(dtype="int64"), 0, 0
+        for batch in batches:
+            n += len(batch)
+            counts = counts.add(batch["request_key"].value_counts(), fill_value=0).astype("int64")
+            if len(counts) > counters:
+                taken = int(counts.nlargest(counters + 1).iloc[-1])
+                counts, floor = counts[counts > taken] - taken, floor + taken
+        yield pd.DataFrame({"request_key": [*counts.index, None], "cnt": [*counts, 0], "floor": [0] * len(counts) + [floor], "n": [0] * len(counts) + [n]})
+
+    keys = keyed.filter(F.col("request_key").isNotNull()).select("request_key")
+    # Stored, as totals and keys both read it.
+    summaries = cut_lineage(keys.mapInPandas(summarize, "request_key string, cnt long, floor long, n long"), "key_counters")
+    totals = summaries.filter(F.col("request_key").isNull()).agg(F.sum("floor").alias("_floors"), F.sum("n").alias("_n"))
+    per_key = summaries.filter(F.col("request_key").isNotNull()).groupBy("request_key").agg(F.sum("cnt").alias("_excess"))
     est = per_key.join(F.broadcast(totals), how="inner").select(
         "request_key", (F.col("_excess") + F.col("_floors")).alias("est_records"), "_n"
     )
