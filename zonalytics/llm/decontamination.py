@@ -6,8 +6,10 @@ passage of every document (64 words, every 32) is a query.  Three bounds are
 tried in turn, each from the largest impacts: of a word anywhere, of a word in a
 block of pieces, and the true score; whatever stays above the threshold is
 retrieved, without a top-k.  A retrieved item counts when the text around the
-passage holds enough of both its question and its answer.  Words are runs of
-letters and digits in any case.
+passage holds enough of both its question and its answer.  One edited word spoils
+most word groups of a short part, so once enough of the whole item is found, its
+parts are compared word by word.  Words are runs of letters and digits in any
+case.
 """
 
 from __future__ import annotations
@@ -55,13 +57,45 @@ def grams(hashes: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def overlap_parts(text: str, hashes: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
-    """Words a gram, and the grams of question and answer.  A part shorter than
-    a gram takes words of the other one along."""
-    size = min(GRAM, len(hashes))
-    answer = len(word_hashes(answer_of(text)))
-    question = len(hashes) - answer or answer
-    return size, np.unique(grams(hashes[: max(question, size)], size)), np.unique(grams(hashes[-max(answer, size) :], size))
+def in_place(item: np.ndarray, text: np.ndarray, size: int) -> np.ndarray:
+    """Which words of ``item`` stand in ``text`` as far from a shared gram as in
+    the item, give or take one word."""
+    own, other = grams(item, size), grams(text, size)
+    order = np.argsort(other, kind="stable")
+    low, high = (np.searchsorted(other[order], own, side) for side in ("left", "right"))
+    shifts = order[np.repeat(low, high - low) + ranges(high - low)] - np.repeat(np.arange(len(own)), high - low)
+    found = np.zeros(len(item), bool)
+    for shift in np.unique(np.add.outer(shifts, (-1, 0, 1))):
+        start, stop = max(0, -shift), min(len(item), len(text) - shift)
+        if start < stop:
+            found[start:stop] |= item[start:stop] == text[start + shift : stop + shift]
+    return found
+
+
+class ItemParts:
+    """The words of an item and the grams of its question and its answer.  A part
+    shorter than a gram takes words of the other one along."""
+
+    def __init__(self, text: str, hashes: np.ndarray):
+        self.hashes, self.size = hashes, min(GRAM, len(hashes))
+        answer = len(word_hashes(answer_of(text)))
+        question = len(hashes) - answer or answer
+        self.words = slice(0, question), slice(len(hashes) - answer, None)
+        self.grams = [np.unique(grams(h, self.size)) for h in (hashes[: max(question, self.size)], hashes[-max(answer, self.size) :])]
+        self.all_grams = np.unique(grams(hashes, self.size))
+
+    def overlaps(self, text: np.ndarray, least: float) -> tuple[float, float]:
+        """Shares of question and answer found in ``text``.  Where enough of the
+        whole item is found, words in place count too, and a part that would
+        fall below ``least`` by one edited word is as good as the whole."""
+        around = grams(text, self.size)
+        question, answer = (float(np.isin(part, around).mean()) for part in self.grams)
+        whole = float(np.isin(self.all_grams, around).mean())
+        if min(question, answer) >= least or whole < least:
+            return question, answer
+        found = in_place(self.hashes, text, self.size)
+        shares = [float(found[part].mean()) if len(found[part]) - 1 >= least * len(found[part]) else whole for part in self.words]
+        return max(question, shares[0]), max(answer, shares[1])
 
 
 class ItemIndex:
@@ -76,7 +110,7 @@ class ItemIndex:
         self.item = np.array([i for i, _ in pieces], np.int64)
         self.length = np.array([len(h) for h in hashed], np.int64)
         self.ids = [item_id for item_id, _ in items]
-        self.parts = [overlap_parts(text, h) for (_, text), h in zip(items, hashed, strict=True)]
+        self.parts = [ItemParts(text, h) for (_, text), h in zip(items, hashed, strict=True)]
         flat = np.concatenate([h for _, h in pieces]) if pieces else np.zeros(0, np.uint64)
         self.vocabulary, term = np.unique(flat, return_inverse=True)
         size = np.array([len(h) for _, h in pieces], np.int64)
@@ -148,9 +182,7 @@ def _matches(items: tuple[tuple[int, str], ...], least: float, overlap: float):
             for p, i, d, s in zip(passage, item, doc, score, strict=True):
                 at = first[d] + (p - begin[d] - 1) * PIECE_WORDS
                 low, high = max(at - index.length[i], first[d]), min(at + 2 * PIECE_WORDS + index.length[i], first[d + 1])
-                size, *parts = index.parts[i]
-                around = grams(hashes[low:high], size)
-                question, answer = (float(np.isin(part, around).mean()) for part in parts)
+                question, answer = index.parts[i].overlaps(hashes[low:high], overlap)
                 if question >= overlap and answer >= overlap:
                     rows[d, i] = max(rows.get((d, i), (0.0, 0.0, 0.0)), (float(s), question, answer))
             if rows:
