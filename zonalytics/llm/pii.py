@@ -11,12 +11,14 @@ missed, such as a mistyped card number.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .spans import Span, Taken, find_spans
 
@@ -29,9 +31,6 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9])*")
 _ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+")
 
-#: Documents and nodes used for fitting; every document is searched.
-SAMPLE_DOCUMENTS = 5_000
-SAMPLE_NODES = 50_000
 MIN_PROBABILITY = 0.9
 ROUNDS = 8
 
@@ -144,33 +143,33 @@ def link_nodes(strings: list[str], offset: int = 0) -> tuple[list[tuple[int, int
     return pairs, alike
 
 
-def learn_field(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, sample_nodes: int = SAMPLE_NODES) -> RandomField:
-    """Fits the field to what the patterns find in a random sample of about
-    ``sample_documents`` texts."""
-    share = min(1.0, sample_documents / max(docs.count(), 1))
+def learn_field(docs: DataFrame) -> RandomField:
+    """Fits the field to all that the patterns find in ``docs``.  Features take
+    few values, so equal nodes are counted instead of sampled."""
 
     def mapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter = Counter()
         for batch in batches:
-            rows = []
             for text in batch["text"]:
                 places, previous = nodes(text or ""), -1
                 for (s, e), label in zip(places, known_labels(text, places, pattern_spans(text or "")), strict=True):
-                    rows.append((features(text[s:e]), label, previous))
+                    if label >= 0:
+                        counts[tuple(features(text[s:e])), label, previous] += 1
                     previous = label
-            yield pd.DataFrame(rows, columns=["x", "label", "previous"])
+        yield pd.DataFrame([(list(x), *rest, n) for (x, *rest), n in counts.items()], columns=["x", "label", "previous", "n"])
 
-    sample = docs.select("text").sample(share, seed=13).mapInPandas(mapped, "x array<double>, label int, previous int")
-    seen = sample.filter("label >= 0").limit(sample_nodes).toPandas()
+    found = docs.select("text").mapInPandas(mapped, "x array<double>, label int, previous int, n long")
+    seen = pd.DataFrame(sorted(found.groupBy("x", "label", "previous").agg(F.sum("n")).collect()), columns=["x", "label", "previous", "n"])
     n = len(LABELS)
     x = np.array(seen["x"].tolist(), np.float64).reshape(-1, len(features("")))
-    y = seen["label"].to_numpy(np.int64)
+    y, times = seen["label"].to_numpy(np.int64), seen["n"].to_numpy(np.float64)
     weights = np.zeros((x.shape[1], n))
-    balance = 1 / np.maximum(np.bincount(y, minlength=n), 1)[y] / n
+    balance = times / np.maximum(np.bincount(y, times, minlength=n), 1)[y] / n
     for _ in range(400):
         weights += 5.0 * (x.T @ ((np.eye(n)[y] - _normal(x @ weights)) * balance[:, None]) - 1e-4 * weights)
     both = seen[seen["previous"] >= 0]
     counts = np.ones((n, n))
-    np.add.at(counts, (both["previous"].to_numpy(np.int64), both["label"].to_numpy(np.int64)), 1)
+    np.add.at(counts, (both["previous"].to_numpy(np.int64), both["label"].to_numpy(np.int64)), both["n"].to_numpy(np.float64))
     joint = counts / counts.sum()
     neighbour = 0.5 * np.log(joint / joint.sum(1, keepdims=True) / joint.sum(0, keepdims=True)).clip(-1, 1)
     return RandomField(weights, neighbour, 1.5 * np.eye(n))

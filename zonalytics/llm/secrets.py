@@ -1,10 +1,11 @@
 """Credentials in texts, by pattern and by learnt format.
 
-Patterns find assignments, access keys and long hexadecimal strings.  From
-those found in a sample a probabilistic automaton is inferred: the prefix tree
+Patterns find assignments, access keys and long hexadecimal strings.  From a
+sample of all they find a probabilistic automaton is inferred: the prefix tree
 of their character classes, with statistically compatible states merged.  Any
 other string that looks more like a credential than like ordinary text, by the
-likelihood of its format under two such automata, is added.
+likelihood of its format under two such automata, is added.  With too few
+examples to learn from, nothing is added.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import chain, zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,9 +29,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
-#: Documents and strings used to learn the formats; every document is scanned.
-SAMPLE_DOCUMENTS = 5_000
+#: Credentials, and ordinary words, used to learn the formats.
 SAMPLE_STRINGS = 600
+#: With fewer of either, steps never seen would count as likely.
+MIN_EXAMPLES = 50
 #: Log-likelihood ratio a character, in nats, from which a string is added.
 MIN_RATIO = 0.5
 
@@ -125,35 +129,55 @@ class Automaton:
 
 
 class FormatModel:
-    """How much more a string's format resembles credentials than text."""
+    """How much more a string's format resembles credentials than text; of no
+    string anything is said when there are fewer than MIN_EXAMPLES of either."""
 
     def __init__(self, credentials: list[str], ordinary: list[str]):
+        self.learnt = min(len(credentials), len(ordinary)) >= MIN_EXAMPLES
         self.credential = Automaton([classes(x) for x in credentials])
         self.ordinary = Automaton([classes(x) for x in ordinary])
 
     def ratio(self, string: str) -> float:
+        if not self.learnt:
+            return -math.inf
         form = classes(string)
         return (self.credential.log_likelihood(form) - self.ordinary.log_likelihood(form)) / max(len(form), 1)
 
 
-def learn_formats(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, sample_strings: int = SAMPLE_STRINGS) -> FormatModel:
-    """Formats of the credentials that patterns find in a random sample of
-    about ``sample_documents`` texts, and of as many ordinary long words."""
-    share = min(1.0, sample_documents / max(docs.count(), 1))
+def _rank(string: str) -> int:
+    """A random but fixed place of a string among all strings."""
+    return int.from_bytes(blake2b(string.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
-    def examples(text: str) -> list[tuple[str, bool]]:
-        spans = pattern_spans(text)
-        secret = [(re.split(r"""[\s:="']+""", text[s:e])[-1], True) for _, s, e, _ in spans]
-        plain = [(w, False) for w in text.split()[::50] if len(w) >= 4 and not any(c.isdigit() for c in w)]
-        return [x for x in secret if x[0]] + plain
+
+def learn_formats(docs: DataFrame, sample_strings: int = SAMPLE_STRINGS) -> FormatModel:
+    """Formats of ``sample_strings`` credentials, drawn evenly by kind from all
+    that patterns find in ``docs``, and of as many ordinary long words."""
+
+    def examples(text: str) -> Iterator[tuple[str, str]]:
+        for kind, s, e, _ in pattern_spans(text):
+            yield kind, re.split(r"""[\s:="']+""", text[s:e])[-1]
+        for word in text.split()[::50]:
+            if len(word) >= 4 and not any(c.isdigit() for c in word):
+                yield "ordinary", word
 
     def mapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The first strings by rank of every task hold the first ones of all.
+        first: dict[str, list[tuple[int, str]]] = {}
         for batch in batches:
-            yield pd.DataFrame([x for t in batch["text"] for x in examples(t or "")], columns=["string", "secret"])
-
-    found = docs.select("text").sample(share, seed=11).mapInPandas(mapped, "string string, secret boolean").distinct()
-    take = lambda secret: [r[0] for r in found.filter(F.col("secret") == secret).orderBy(F.xxhash64("string")).limit(sample_strings).select("string").collect()]
-    return FormatModel(take(True), take(False))
+            found: dict[str, set[str]] = {}
+            for kind, string in chain.from_iterable(examples(t) for t in batch["text"] if t):
+                if string:
+                    found.setdefault(kind, set()).add(string)
+            for kind, strings in found.items():
+                first[kind] = sorted({*first.get(kind, []), *((_rank(x), x) for x in strings)})[:sample_strings]
+        yield pd.DataFrame([(k, *x) for k, ranked in first.items() for x in ranked], columns=["kind", "rank", "string"])
+
+    found = docs.select("text").mapInPandas(mapped, "kind string, rank long, string string").persist()
+    take = lambda kind: [r.string for r in found.filter(F.col("kind") == kind).distinct().orderBy("rank", "string").limit(sample_strings).collect()]
+    by_kind, ordinary = [take(kind) for kind in KINDS], take("ordinary")
+    found.unpersist()
+    credentials = dict.fromkeys(x for x in chain.from_iterable(zip_longest(*by_kind)) if x)
+    return FormatModel(list(credentials)[:sample_strings], ordinary)
 
 
 def find_secrets(docs: DataFrame, model: FormatModel | None = None) -> DataFrame:
