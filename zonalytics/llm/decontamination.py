@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -98,15 +99,40 @@ class ItemParts:
         return max(question, shares[0]), max(answer, shares[1])
 
 
+def pieces_of(hashes: np.ndarray) -> list[np.ndarray]:
+    """An item's words in pieces.  A short rest would match by a few words: it
+    takes words of the piece before along."""
+    cut = [hashes[at : at + PIECE_WORDS] for at in range(0, len(hashes), PIECE_WORDS)]
+    return [h if len(h) >= PIECE_WORDS // 2 else hashes[-PIECE_WORDS:] for h in cut]
+
+
+class Statistics(NamedTuple):
+    """Of the pieces of all items: their number, their mean length and how many
+    hold each word of an index's vocabulary."""
+
+    pieces: int
+    mean_words: float
+    holding: tuple[int, ...]
+
+
+def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many pieces hold each word; without a word, how many there are and
+    their words."""
+    for batch in batches:
+        pieces = [p for text in batch.column(0).to_pylist() for p in pieces_of(word_hashes(text))]
+        if pieces:
+            word, count = np.unique(np.concatenate([np.unique(p) for p in pieces]), return_counts=True)
+            columns = [*word.view(np.int64).tolist(), None], [*count.tolist(), len(pieces)], [*[0] * len(word), sum(map(len, pieces))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["word", "pieces", "words"])
+
+
 class ItemIndex:
     """Inverted index of test items: for each word its impact on every piece,
     and the largest impact in each block of pieces and overall."""
 
-    def __init__(self, items: tuple[tuple[int, str], ...]):
+    def __init__(self, items: tuple[tuple[int, str], ...], statistics: Statistics):
         hashed = [word_hashes(text) for _, text in items]
-        pieces = [(i, h[at : at + PIECE_WORDS]) for i, h in enumerate(hashed) for at in range(0, max(len(h), 1), PIECE_WORDS) if len(h)]
-        # A short rest would match by a few words: it joins the piece before.
-        pieces = [(i, h) if len(h) >= PIECE_WORDS // 2 else (i, hashed[i][-PIECE_WORDS:]) for i, h in pieces]
+        pieces = [(i, piece) for i, h in enumerate(hashed) for piece in pieces_of(h)]
         self.item = np.array([i for i, _ in pieces], np.int64)
         self.length = np.array([len(h) for h in hashed], np.int64)
         self.ids = [item_id for item_id, _ in items]
@@ -117,10 +143,10 @@ class ItemIndex:
         blocks_needed = -(-max(len(pieces), 1) // BLOCK_PIECES)
         tf = np.zeros((len(self.vocabulary), blocks_needed * BLOCK_PIECES), np.float32)
         np.add.at(tf, (term, np.repeat(np.arange(len(pieces)), size)), 1)
-        df = (tf > 0).sum(axis=1)
-        idf = np.log1p((len(pieces) - df + 0.5) / (df + 0.5))
+        df = np.array(statistics.holding, np.int64)
+        idf = np.log1p((statistics.pieces - df + 0.5) / (df + 0.5))
         norm = np.ones(tf.shape[1])
-        norm[: len(pieces)] = 1 - B + B * size / max(size.mean(), 1) if len(pieces) else 1
+        norm[: len(pieces)] = 1 - B + B * size / max(statistics.mean_words, 1)
         impact = idf[:, None] * tf * (K1 + 1) / (tf + K1 * norm)
         self.impact = (impact / np.maximum(impact.sum(axis=0), 1e-9)).astype(np.float32)
         self.in_block = self.impact.reshape(len(self.vocabulary), blocks_needed, BLOCK_PIECES).max(axis=2)
@@ -160,13 +186,13 @@ class ItemIndex:
 
 
 @lru_cache(maxsize=2)
-def index_of(items: tuple[tuple[int, str], ...]) -> ItemIndex:
-    return ItemIndex(items)
+def index_of(items: tuple[tuple[int, str], ...], statistics: Statistics) -> ItemIndex:
+    return ItemIndex(items, statistics)
 
 
-def _matches(items: tuple[tuple[int, str], ...], least: float, overlap: float):
+def _matches(items: tuple[tuple[int, str], ...], statistics: Statistics, least: float, overlap: float):
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = index_of(items)
+        index = index_of(items, statistics)
         for block in blocks(batches):
             start, end, first = words(block, MARKS)
             hashes = Hashes(block.data, lower=True).spans(start, end)
@@ -198,17 +224,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = MIN
     (item_id, text) found in a document of ``docs``, once per row of ``docs``.
 
     Null and empty texts match nothing, nor do items without an item_id or a
-    word.  The items are taken to the driver SHARD_ITEMS at a time.
+    word.  The items are taken to the driver SHARD_ITEMS at a time; words weigh the
+    same in every such part, so scores do not depend on how the items are dealt.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().dropDuplicates().persist()
     shards = max(1, -(-items.count() // SHARD_ITEMS))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # One row per distinct word of the items.
+    counted = map_texts(items.select("text"), _count_pieces, "word long, pieces long, words long").groupBy("word").agg(F.sum("pieces"), F.sum("words"))
+    counts = {word: rest for word, *rest in counted.collect()}
+    pieces, length = counts.pop(None, (0, 0))
     found = None
     for shard in range(shards):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
         held = tuple(sorted((r["item_id"], r["text"]) for r in rows if r["text"].strip()))
         if held:
-            part = map_texts(texts, _matches(held, least, overlap), MATCH)
+            vocabulary = np.unique(np.concatenate([word_hashes(text) for _, text in held])).view(np.int64).tolist()
+            statistics = Statistics(pieces, length / max(pieces, 1), tuple(counts[word][0] for word in vocabulary))
+            part = map_texts(texts, _matches(held, statistics, least, overlap), MATCH)
             found = part if found is None else found.unionByName(part)
     items.unpersist()
     return found if found is not None else docs.sparkSession.createDataFrame([], MATCH)
