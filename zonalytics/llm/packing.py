@@ -30,8 +30,6 @@ SHARD_DOCUMENTS = 4_000
 #: Words whose tokens a worker remembers.
 CACHE_WORDS = 400_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"
-#: Tokens of a seed that query the index: those that tell most.
-QUERY_TOKENS = 48
 K1, B = 1.2, 0.75
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -110,7 +108,8 @@ def _cut(tokenizer_path: str, window: int):
 
 
 class ShardIndex:
-    """BM25 inverted index over the token ids of a shard's texts."""
+    """BM25 inverted index over the token ids of a shard's texts.  Tokens that
+    more than an eighth of the texts hold have a row with a value for each."""
 
     def __init__(self, texts: list[np.ndarray], rarity: np.ndarray):
         sizes = np.array([len(t) for t in texts], np.int64)
@@ -121,15 +120,23 @@ class ShardIndex:
         norm = K1 * (1 - B + B * sizes / sizes.mean())
         self.impact = rarity[term] * tf * (K1 + 1) / (tf + norm[self.text])
         self.first = np.searchsorted(term, np.arange(width + 1))
-        self.count, self.rarity = len(texts), rarity
+        self.count = len(texts)
+        size = np.diff(self.first)
+        often = np.flatnonzero(size > len(texts) // 8)
+        self.row = np.full(width, -1)
+        self.row[often] = np.arange(len(often))
+        self.rows = np.zeros((len(often), len(texts)), np.float32)
+        at = np.repeat(self.first[often], size[often]) + ranges(size[often])
+        self.rows[np.repeat(np.arange(len(often)), size[often]), self.text[at]] = self.impact[at]
 
     def scores(self, text: np.ndarray) -> np.ndarray:
-        """Of all texts against the rarest tokens of ``text``."""
+        """Of all texts against the distinct tokens of ``text``."""
         terms = np.unique(text)
-        terms = terms[np.argsort(-self.rarity[terms], kind="stable")[:QUERY_TOKENS]]
+        row = self.row[terms]
+        terms = terms[row < 0]
         size = self.first[terms + 1] - self.first[terms]
         at = np.repeat(self.first[terms], size) + ranges(size)
-        return np.bincount(self.text[at], self.impact[at], self.count)
+        return np.bincount(self.text[at], self.impact[at], self.count) + self.rows[row[row >= 0]].sum(axis=0)
 
 
 def fill_windows(texts: list[np.ndarray], rarity: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:
