@@ -46,7 +46,8 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = True  # a word in lower case is none
         self.before: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
@@ -66,6 +67,11 @@ class WordTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            self.tokenizer.encode_special_tokens = False
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.tokenizer.encode_special_tokens = True
+            return np.array(ids, "<u4").tobytes()
         # The tokenizer ignores case; bytes.lower changes A-Z only.
         words = text.encode().lower().decode().replace("\n", " ").split(" ")
         return b"".join(map(self.__getitem__, words))

@@ -6,11 +6,14 @@ table; results carry the document's id instead of its text.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
 from ..sources.tables import read_table
-from . import decontamination, line_dedup, packing, pii, quality_model, quality_rules, repeats, secrets, shingle_join, spans
+from . import alignment, decontamination, line_dedup, merkle, packing, pii, quality_model, quality_rules, repeats, secrets, shingle_join, spans, token_files
 
 
 def quality_rules_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +64,32 @@ def repeated_strings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes removed from every document because they occur elsewhere too."""
     cleaned = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents by language, and every document checked
+    against its root as if received over a channel that puts a third of the texts
+    into lower case."""
+    docs = read_table(spark, tables_dir, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    hit = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    received = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "lang", merkle.leaf(*columns, F.col("text")).alias("leaf"), F.when(hit, merkle.leaf(*columns, received)).alias("received"))
+    found = merkle.Manifest("lang").append(leaves).witnesses()
+    root = merkle.folded(F.col("row.leaf"), F.col("steps"))
+    proofs = found.select("row.*", "subroot", root.alias("root"), F.sha2(merkle.siblings(F.col("steps")), 256).alias("proof_sha256"),
+                          merkle.folded(F.coalesce("row.received", "row.leaf"), F.col("steps")).alias("folded_root"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def token_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written as token ids and read back: where each begins, its
+    length and the checksum of its ids."""
+    path = new_run_dir(spark, "tokens")
+    token_files.write_tokens(read_table(spark, tables_dir, "documents"), path)
+    return token_files.checksums(token_files.read_tokens(spark, path))
+
+
+def alignment_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.align(read_table(spark, tables_dir, "documents"), digest=True).withColumnRenamed("groups", "groups_sha256")

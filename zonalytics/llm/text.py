@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2 << 20
 U64 = np.uint64
@@ -142,7 +143,7 @@ def doc_key(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))
 
 
-def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with batches of at most 1,000 rows, as texts are long."""
     conf = df.sparkSession.conf
     if not 0 < int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1000:
@@ -154,3 +155,27 @@ def ranges(lengths: np.ndarray) -> np.ndarray:
     """0, 1, .. length - 1 for each of ``lengths``, end to end."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - lengths, lengths)
+
+
+def key_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each group with equal ``keys``; the rows come sorted by these."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        change = np.zeros(batch.num_rows - 1, bool)
+        for column in (batch.column(batch.schema.get_field_index(k)) for k in keys):
+            values = column.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            change |= values[1:] != values[:-1]
+        cuts = np.flatnonzero(change) + 1
+        for start, stop in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            part = batch.slice(start, stop - start)
+            key = tuple(part.column(part.schema.get_field_index(k))[0].as_py() for k in keys)
+            if held and key != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            last = key
+            held.append(part)
+    if held:
+        yield pa.Table.from_batches(held)
