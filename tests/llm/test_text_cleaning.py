@@ -134,11 +134,31 @@ def test_signature_trees_find_every_close_pair():
     rng = np.random.default_rng(3)
     base = np.unique(rng.integers(0, 2**62, 80))[:64]
     sketches = [np.sort(np.concatenate([base[rng.permutation(64)[:44]], rng.integers(0, 2**62, 20)])) for _ in range(90)]
-    tree = shingle_join.SignatureTree(sketches, np.full(90, 300))
+    tree = shingle_join.SignatureTree(sketches, np.full(90, 300), np.arange(90))
     found = {frozenset(map(int, p)) for p in zip(*tree.pairs(tree), strict=True)}
     assert all(frozenset((i, j)) in found for i in range(90) for j in range(i) if len(np.intersect1d(sketches[i], sketches[j])) >= 26)
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 400 * k, 300 * k, dtype=np.uint64)) for k in (1, 1, 2, 3, 5)]
+    a, b = np.triu_indices(5, 1)
+    found = shingle_join.differences([shingle_join.parities(s) for s in sets], a, b)
+    assert all(0 < d <= len(np.setxor1d(sets[i], sets[j])) for d, i, j in zip(found, a, b, strict=True))
+
+
+def test_many_edits_of_one_text_make_few_candidates(spark, monkeypatch):
+    """Each edited copy links to the original and hardly any to each other."""
+    rng = np.random.default_rng(6)
+    words = made_up_words(rng, 54)
+    texts = [" ".join(words)] + [" ".join([*words[: i % 54], f"edit{i}", *words[i % 54 + 1 :]]) for i in range(400)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(reversed(texts))], "doc_id long, text string")
+    candidates, search = [], shingle_join._candidates
+    monkeypatch.setattr(shingle_join, "_candidates", lambda *a, **k: candidates.append(search(*a, **k)) or candidates[-1])
+    assert {r.component_id for r in shingle_join.link_similar(docs).collect()} == {0}
+    assert sum(c.count() for c in candidates) < 4000
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 7), (200, 201), (201, 200)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

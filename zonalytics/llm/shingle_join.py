@@ -7,13 +7,19 @@ hold a common hash among the sketch's rarest 39; documents meet in blocks by
 these.  A hash frequent because of a shared passage thus makes no block unless
 the passage fills much of the document.
 
-Equal sets are one from the start.  Each other one is first compared with one
-member of its blocks, which joins large groups of near copies by as many pairs
-as members.  What is apart is searched with signature trees, whose nodes hold
-the OR of their members' token bitmaps and the range of their sizes: pairs of
-nodes are followed down only while their members may overlap enough.  Every
-pair that comes out is checked on the full sets; where a first comparison
-failed, the search is repeated between the groups found by then.
+Equal sets are one from the start.  Each other one is first compared with the
+most typical member of its blocks, as a rule the text that the others were made
+from, which joins most near copies by as many pairs as members.  What is apart is
+searched with signature trees, whose nodes hold the OR of their members' token
+bitmaps and the range of their sizes: pairs of nodes are followed down only while
+their members may overlap enough.
+
+Pairs of members are then tested on parities, one bit for each class of hashes:
+whether the set has an odd number of them.  Two sets differ in at least as many
+hashes as parities, so a link never fails the test, and few others pass.  The
+first search gives each member's closest partner only.  What comes out is checked
+on the full sets, and a second search takes every pair between the groups found
+by then, which leaves few.
 """
 
 from __future__ import annotations
@@ -27,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .components import connected_components
-from .text import NO_ID, U64, Block, Hashes, blocks, doc_key, map_texts, mix, words
+from .text import NO_ID, U64, Block, Hashes, blocks, doc_key, key_groups, map_texts, mix, words
 
 SHINGLE = 5
 SKETCH = 64
@@ -63,13 +69,42 @@ def shingle_sets(block: Block) -> list[np.ndarray]:
     return out
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each class of hashes that are equal modulo a power of two, at least
+    twice as many as shingles, whether ``shingles`` has an odd number of it."""
+    classes = 64 << max(2 * len(shingles) - 1, 63).bit_length() - 6
+    odd = np.bincount((shingles % U64(classes)).astype(np.int64), minlength=classes) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(U64)
+
+
+def differences(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many parities differ between ``sets`` a and b, pair by pair; the finer
+    ones are put together to fit the others."""
+    width = np.array([len(s) for s in sets])
+    common, found = np.minimum(width[a], width[b]), np.zeros(len(a), np.int64)
+    for size in np.unique(common):
+        rows = np.zeros((len(sets), size), U64)
+        for i in np.flatnonzero(width >= size):
+            rows[i] = np.bitwise_xor.reduce(sets[i].reshape(-1, size), axis=0)
+        at = np.flatnonzero(common == size)
+        for some in np.array_split(at, len(at) * size // 2_000_000 + 1):
+            found[some] = np.bitwise_count(rows[a[some]] ^ rows[b[some]]).sum(axis=1)
+    return found
+
+
+def may_link(differing: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Sets that link differ in at most this share of their shingles."""
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * (size_a + size_b)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         sets = shingle_sets(block)
         size = np.array([len(s) for s in sets], np.int64)
         total = [[int(mix(s + U64(seed)).sum(dtype=U64).astype(np.int64)) for s in sets] for seed in (1, 2)]
-        columns = [*block.rows.columns[:2], pa.array(size), *map(pa.array, total), _lists([s[:SKETCH] for s in sets])]
-        yield pa.RecordBatch.from_arrays(columns, ["doc", "row", "n", "h1", "h2", "sketch"])
+        odd = pa.array([parities(s).tobytes() for s in sets], pa.binary())
+        columns = [*block.rows.columns[:2], pa.array(size), *map(pa.array, total), _lists([s[:SKETCH] for s in sets]), odd]
+        yield pa.RecordBatch.from_arrays(columns, ["doc", "row", "n", "h1", "h2", "sketch", "parities"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,22 +122,26 @@ def least_shared(length):
 
 
 class SignatureTree:
-    """Levels of nodes over members sorted by size, the members first.  Each
-    node has a bitmap, the range of sizes, and by how many tokens a member may
-    exceed the bits it set."""
-
-    def __init__(self, sketches: list[np.ndarray], sizes: np.ndarray):
-        self.order = np.lexsort(([s[0] for s in sketches], sizes))
+    """Levels of nodes over members sorted by group and size, the members first.
+    Each node has a bitmap, the ranges of sizes and groups, and by how many tokens
+    a member may exceed the bits it set.  Members of one group need no pairs."""
+
+    def __init__(self, sketches: list[np.ndarray], sizes: np.ndarray, groups: np.ndarray):
+        _, group, members = np.unique(groups, return_inverse=True, return_counts=True)
+        large = np.where(members[group] > FANOUT, group, -1)
+        self.order = np.lexsort(([s[0] for s in sketches], sizes, large))
         length = np.array([len(sketches[i]) for i in self.order])
         bit = np.concatenate([sketches[i] for i in self.order]).view(U64) % U64(64 * WORDS)
         bits = np.zeros((len(sketches), WORDS), U64)
         np.bitwise_or.at(bits, (np.repeat(np.arange(len(sketches)), length), (bit // U64(64)).astype(np.int64)), U64(1) << (bit % U64(64)))
-        size = sizes[self.order]
+        size, group = sizes[self.order], groups[self.order]
+        self.groups = [(group, group)]
         self.levels = [(bits, size, size, length - np.bitwise_count(bits).sum(axis=1), length)]
         while len(self.levels[-1][0]) > 1:
             bits, low, high, spare, least = self.levels[-1]
             at = np.arange(0, len(bits), FANOUT)
             self.levels.append((np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.maximum.reduceat(spare, at), np.minimum.reduceat(least, at)))
+            self.groups.append((np.minimum.reduceat(self.groups[-1][0], at), np.maximum.reduceat(self.groups[-1][1], at)))
 
     def possible(self, other: SignatureTree, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether members of nodes ``a`` and of ``other``'s nodes ``b`` may
@@ -110,8 +149,11 @@ class SignatureTree:
         bits, low, high, spare, least = (x[a] for x in self.levels[level])
         bits2, low2, high2, spare2, least2 = (x[b] for x in other.levels[level])
         sizes = (100 * high >= PERCENT * low2) & (100 * high2 >= PERCENT * low)
+        first, last = (x[a] for x in self.groups[level])
+        first2, last2 = (x[b] for x in other.groups[level])
+        apart = (first != last) | (first2 != last2) | (first != first2)
         overlap = np.bitwise_count(bits & bits2).sum(axis=1) + np.minimum(spare, spare2)
-        return sizes & (overlap >= np.maximum(least_shared(np.minimum(least, least2)), 1))
+        return apart & sizes & (overlap >= np.maximum(least_shared(np.minimum(least, least2)), 1))
 
     def pairs(self, other: SignatureTree) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of members that no bound rules out, by walking both trees down
@@ -133,67 +175,54 @@ class SignatureTree:
             a, b = a[inside], b[inside]
 
 
-def shared_hashes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Per row: how many of the smallest SKETCH hashes that two sketches have
-    together are in both.  Sketches are rows of SKETCH hashes."""
-    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
-    twice = both[:, 1:] == both[:, :-1]
-    rank = np.arange(1, both.shape[1]) - np.cumsum(twice, axis=1)
-    return (twice & (rank < SKETCH)).sum(axis=1)
-
-
-def _padded(sketches: list[np.ndarray], filler: int) -> np.ndarray:
-    """Sketches as rows of SKETCH hashes, filled up with values that no other
-    side has."""
-    rows = np.tile(U64(2**64 - 1 - filler) - np.arange(SKETCH, dtype=U64), (len(sketches), 1))
-    for row, sketch in zip(rows, sketches, strict=True):
-        row[: len(sketch)] = sketch.view(U64)
-    return rows
-
-
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of each group of rows with the same token and parts;
-    the rows come sorted by these."""
-    held: list[pa.RecordBatch] = []
-
-    def found() -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(held)
-        part, row, component, n = (table.column(c).to_numpy() for c in ("part", "row", "component", "n"))
-        sketches = [np.array(s, np.int64) for s in table.column("sketch").to_pylist()]
-        sides = [np.flatnonzero(part == p) for p in np.unique(part)]
-        trees = [SignatureTree([sketches[i] for i in side], n[side]) for side in sides]
-        left, right = trees[0].pairs(trees[-1])
-        left, right = sides[0][left], sides[-1][right]
-        apart = component[left] != component[right]
-        left, right = left[apart], right[apart]
-        length, rows = np.array([len(s) for s in sketches]), [_padded(sketches, f) for f in (0, SKETCH)]
-        for at in range(0, len(left), 20_000):
-            a, b = left[at : at + 20_000], right[at : at + 20_000]
-            likely = shared_hashes(rows[0][a], rows[1][b]) >= np.maximum(least_shared(np.minimum(length[a], length[b])), 1)
-            low, high = np.minimum(row[a], row[b])[likely], np.maximum(row[a], row[b])[likely]
-            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
-
-    last = None
+def _read_parities(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x, U64) for x in column.to_pylist()]
+
+
+def closest(a: np.ndarray, b: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """The numbers of the pairs that are the closest of either member."""
+    order = np.argsort(distance, kind="stable")
+    return np.unique(np.concatenate([order[np.unique(side[order], return_index=True)[1]] for side in (a, b)]))
+
+
+def _search(closest_only: bool):
+    """Candidate pairs of each group of rows with the same token and parts; the
+    rows come sorted by these."""
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in key_groups(batches, ["token", "low", "high"]):
+            part, row, component, n = (table.column(c).to_numpy() for c in ("part", "row", "component", "n"))
+            sketches = [np.array(s, np.int64) for s in table.column("sketch").to_pylist()]
+            sides = [np.flatnonzero(part == p) for p in np.unique(part)]
+            trees = [SignatureTree([sketches[i] for i in side], n[side], component[side]) for side in sides]
+            left, right = trees[0].pairs(trees[-1])
+            left, right = sides[0][left], sides[-1][right]
+            apart = component[left] != component[right]
+            left, right = left[apart], right[apart]
+            distance = differences(_read_parities(table.column("parities")), left, right)
+            likely = may_link(distance, n[left], n[right])
+            left, right, distance = left[likely], right[likely], distance[likely]
+            if closest_only:
+                best = closest(left, right, distance / (n[left] + n[right]))
+                left, right = left[best], right[best]
+            a, b = np.minimum(row[left], row[right]), np.maximum(row[left], row[right])
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return mapped
+
+
+def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        group = np.stack([batch.column(c).to_numpy() for c in ("token", "low", "high")], axis=1)
-        cuts = np.flatnonzero((group[1:] != group[:-1]).any(axis=1)) + 1
-        for start, stop in zip([0, *cuts], [*cuts, len(group)], strict=True):
-            if stop > start:
-                if held and tuple(group[start]) != last:
-                    yield from found()
-                    held = []
-                last = tuple(group[start])
-                held.append(batch.slice(start, stop - start))
-    if held:
-        yield from found()
+        odd = _read_parities(batch.column(4)) + _read_parities(batch.column(5))
+        distance = differences(odd, np.arange(len(batch)), np.arange(len(batch), 2 * len(batch)))
+        yield batch.select(["a", "b"]).filter(pa.array(may_link(distance, batch.column(2).to_numpy(), batch.column(3).to_numpy())))
 
 
 def _likely(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sketches share enough."""
-    side = lambda name: distinct.select(F.col("row").alias(name), F.col("sketch").alias(f"of_{name}"))
-    least = F.floor(F.least(F.size("of_a"), F.size("of_b")) * SHARED / SKETCH)
-    enough = F.size(F.array_intersect("of_a", "of_b")) >= F.greatest(least, F.lit(1))
-    return pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(enough).select("a", "b")
+    """The pairs (a, b) that may link by their parities."""
+    side = lambda name: distinct.select(F.col("row").alias(name), F.col("n").alias(f"n_{name}"), F.col("parities").alias(f"of_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return map_texts(both.select("a", "b", "n_a", "n_b", "of_a", "of_b"), _likely_pairs, "a long, b long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -206,16 +235,17 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _blocks(distinct: DataFrame) -> DataFrame:
     """token and row: each set under the rarest hashes of its sketch, without
-    those that no other set has."""
+    those that no other set has; ``typical`` is high for sets with hashes that
+    many others have."""
     tokens = distinct.select("row", F.size("sketch").alias("length"), F.explode("sketch").alias("token"))
     common = tokens.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("token"))).filter("times > 1")
-    ranked = common.groupBy("row", "length").agg(F.sort_array(F.collect_list(F.struct("times", "token"))).alias("common"))
+    ranked = common.groupBy("row", "length").agg(F.sort_array(F.collect_list(F.struct("times", "token"))).alias("common"), F.sum(F.log("times")).alias("typical"))
     alone = F.col("length") - F.size("common")
     kept = F.greatest(F.col("length") - F.floor(F.col("length") * SHARED / SKETCH).cast("int") + 1 - alone, F.lit(0))
-    return ranked.select("row", F.explode(F.slice("common", 1, kept)["token"]).alias("token"))
+    return ranked.select("row", (F.col("typical") / F.col("length")).alias("typical"), F.explode(F.slice("common", 1, kept)["token"]).alias("token"))
 
 
-def _candidates(block: DataFrame, groups: DataFrame, distinct: DataFrame) -> DataFrame:
+def _candidates(block: DataFrame, groups: DataFrame, distinct: DataFrame, closest_only: bool) -> DataFrame:
     """Pairs that signature trees find between different ``groups`` (row,
     component) in each block; a row without a group is one of its own."""
     grouped = block.join(groups, "row", "left").withColumn("component", F.coalesce("component", "row"))
@@ -227,8 +257,8 @@ def _candidates(block: DataFrame, groups: DataFrame, distinct: DataFrame) -> Dat
     spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     searched = spread.select("token", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "row", "component")
     place = ["token", "low", "high"]
-    ordered = searched.join(distinct.select("row", "n", "sketch"), "row").repartition(*place).sortWithinPartitions(*place)
-    return cut_lineage(map_texts(ordered, _search, "a long, b long").distinct(), "candidates")
+    ordered = searched.join(distinct.select("row", "n", "sketch", "parities"), "row").repartition(*place).sortWithinPartitions(*place)
+    return cut_lineage(map_texts(ordered, _search(closest_only), "a long, b long").distinct(), "candidates")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -240,25 +270,25 @@ def link_similar(docs: DataFrame) -> DataFrame:
     as null, when it has no other.
     """
     texts = docs.select(doc_key().alias("doc"), F.xxhash64("doc_id", "text").alias("row"), "text")
-    sketches = cut_lineage(map_texts(texts, _sketches, "doc long, row long, n long, h1 long, h2 long, sketch array<long>"), "sketches")
+    sketches = cut_lineage(map_texts(texts, _sketches, "doc long, row long, n long, h1 long, h2 long, sketch array<long>, parities binary"), "sketches")
     filled = sketches.filter("n > 0").drop("doc").dropDuplicates(["row"])
     first = filled.groupBy("n", "h1", "h2").agg(F.min("row").alias("first"))
     members = cut_lineage(filled.select("row", "n", "h1", "h2").join(first, ["n", "h1", "h2"]).select("row", "first"), "equal_sets")
-    distinct = cut_lineage(filled.join(members.filter("row = first").select("row"), "row", "left_semi").select("row", "n", "sketch"), "distinct_sets")
+    distinct = cut_lineage(filled.join(members.filter("row = first").select("row"), "row", "left_semi").select("row", "n", "sketch", "parities"), "distinct_sets")
     block = cut_lineage(_blocks(distinct), "similar_blocks")
 
-    pivots = block.groupBy("token").agg(F.min("row").alias("pivot"))
+    pivots = block.groupBy("token").agg(F.max_by("row", F.struct("typical", "row")).alias("pivot"))
     met = block.join(pivots, "token").filter("row != pivot").groupBy("row", "pivot").count()
     best = met.groupBy("row").agg(F.max(F.struct("count", "pivot")).alias("best")).select(F.col("row").alias("a"), F.col("best.pivot").alias("b"))
     near = cut_lineage(_likely(best, distinct), "near_pivots")
-    pairs = near.unionByName(_candidates(block, near.select(F.col("a").alias("row"), F.col("b").alias("component")), distinct))
+    pairs = near.unionByName(_candidates(block, near.select(F.col("a").alias("row"), F.col("b").alias("component")), distinct, closest_only=True))
 
     # Only sets in some pair are needed in full, here and in the second search.
     needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     sets = cut_lineage(map_texts(texts.select("row", "text").join(needed, "row").dropDuplicates(["row"]), _full_sets, "row long, shingles array<long>"), "shingle_sets")
     links = cut_lineage(_linked(pairs, sets), "links")
     groups = connected_components(links).withColumnRenamed("id", "row")
-    more = _linked(_candidates(block, groups, distinct), sets)
+    more = _linked(_candidates(block, groups, distinct, closest_only=False), sets)
     known = groups.select(F.col("row").alias("a"), F.col("component").alias("b"))
     whole_groups = connected_components(known.unionByName(more)).withColumnRenamed("id", "first")
     found = members.join(whole_groups, "first", "left").select("row", F.coalesce("component", "first").alias("component"))
