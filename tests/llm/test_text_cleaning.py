@@ -135,7 +135,7 @@ def test_signature_trees_find_every_close_pair():
     base = np.unique(rng.integers(0, 2**62, 80))[:64]
     sketches = [np.sort(np.concatenate([base[rng.permutation(64)[:44]], rng.integers(0, 2**62, 20)])) for _ in range(90)]
     tree = shingle_join.SignatureTree(sketches, np.full(90, 300), np.arange(90))
-    found = {frozenset(map(int, p)) for p in zip(*tree.pairs(tree), strict=True)}
+    found = {frozenset(map(int, p)) for left, right in tree.pairs(tree) for p in zip(left, right, strict=True)}
     assert all(frozenset((i, j)) in found for i in range(90) for j in range(i) if len(np.intersect1d(sketches[i], sketches[j])) >= 26)
 
 

@@ -1,7 +1,8 @@
 """Exact similarity join of documents on five-word shingles.
 
 Two documents link when they share at least three quarters of all shingles
-they have together.  Each set is summed up by a sketch, its 64 smallest hashes.
+they have together.  Each set is summed up by a sketch, 32 bits of each of its 64
+smallest hashes.
 Linked sets share at least 26 of them but for one pair in a billion, so both
 hold a common hash among the sketch's rarest 39; documents meet in blocks by
 these.  A hash frequent because of a shared passage thus makes no block unless
@@ -41,9 +42,9 @@ SKETCH = 64
 SHARED = 26
 PERCENT = 75
 #: Members compared at once; a larger block is searched in pairs of such parts.
-PART = 1024
+PART = 8192
 #: Pairs of nodes tested at once.
-TESTS = 50_000
+TESTS = 20_000
 FANOUT = 8
 WORDS = 32  # 64-bit words of a bitmap
 
@@ -103,7 +104,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = np.array([len(s) for s in sets], np.int64)
         total = [[int(mix(s + U64(seed)).sum(dtype=U64).astype(np.int64)) for s in sets] for seed in (1, 2)]
         odd = pa.array([parities(s).tobytes() for s in sets], pa.binary())
-        columns = [*block.rows.columns[:2], pa.array(size), *map(pa.array, total), _lists([s[:SKETCH] for s in sets]), odd]
+        columns = [*block.rows.columns[:2], pa.array(size), *map(pa.array, total), _lists([s[:SKETCH] for s in sets], np.int32), odd]
         yield pa.RecordBatch.from_arrays(columns, ["doc", "row", "n", "h1", "h2", "sketch", "parities"])
 
 
@@ -112,8 +113,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([block.rows.column(0), _lists(shingle_sets(block))], ["row", "shingles"])
 
 
-def _lists(parts: list[np.ndarray]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts).view(np.int64)))
+def _lists(parts: list[np.ndarray], kind: type = np.int64) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts).astype(kind)))
 
 
 def least_shared(length):
@@ -155,24 +156,28 @@ class SignatureTree:
         overlap = np.bitwise_count(bits & bits2).sum(axis=1) + np.minimum(spare, spare2)
         return apart & sizes & (overlap >= np.maximum(least_shared(np.minimum(least, least2)), 1))
 
-    def pairs(self, other: SignatureTree) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(self, other: SignatureTree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of members that no bound rules out, by walking both trees down
-        together."""
+        together, some node pairs at a time."""
         level = min(len(self.levels), len(other.levels)) - 1
         a, b = (x.ravel() for x in np.meshgrid(np.arange(len(self.levels[level][0])), np.arange(len(other.levels[level][0]))))
-        while True:
-            tests = [self.possible(other, level, a[i : i + TESTS], b[i : i + TESTS]) for i in range(0, max(len(a), 1), TESTS)]
-            keep = np.concatenate(tests)
+        waiting, step = [(level, a, b)], np.arange(FANOUT)
+        while waiting:
+            level, a, b = waiting.pop()
+            if len(a) > TESTS:
+                waiting += [(level, a[i : i + TESTS], b[i : i + TESTS]) for i in range(0, len(a), TESTS)]
+                continue
+            keep = self.possible(other, level, a, b)
             if self is other:
                 keep &= a <= b
             a, b = a[keep], b[keep]
             if not level:
-                return self.order[a], other.order[b]
+                yield self.order[a], other.order[b]
+                continue
             level -= 1
-            step = np.arange(FANOUT)
             a, b = (np.repeat(FANOUT * a, FANOUT**2) + np.tile(np.repeat(step, FANOUT), len(a))), (np.repeat(FANOUT * b, FANOUT**2) + np.tile(step, FANOUT * len(b)))
             inside = (a < len(self.levels[level][0])) & (b < len(other.levels[level][0]))
-            a, b = a[inside], b[inside]
+            waiting.append((level, a[inside], b[inside]))
 
 
 def _read_parities(column: pa.ChunkedArray) -> list[np.ndarray]:
@@ -195,16 +200,20 @@ def _search(closest_only: bool):
             sketches = [np.array(s, np.int64) for s in table.column("sketch").to_pylist()]
             sides = [np.flatnonzero(part == p) for p in np.unique(part)]
             trees = [SignatureTree([sketches[i] for i in side], n[side], component[side]) for side in sides]
-            left, right = trees[0].pairs(trees[-1])
-            left, right = sides[0][left], sides[-1][right]
-            apart = component[left] != component[right]
-            left, right = left[apart], right[apart]
-            distance = differences(_read_parities(table.column("parities")), left, right)
-            likely = may_link(distance, n[left], n[right])
-            left, right, distance = left[likely], right[likely], distance[likely]
-            if closest_only:
-                best = closest(left, right, distance / (n[left] + n[right]))
-                left, right = left[best], right[best]
+            odd = _read_parities(table.column("parities"))
+            found = []
+            for left, right in trees[0].pairs(trees[-1]):
+                left, right = sides[0][left], sides[-1][right]
+                apart = component[left] != component[right]
+                left, right = left[apart], right[apart]
+                distance = differences(odd, left, right)
+                likely = may_link(distance, n[left], n[right])
+                found.append((left[likely], right[likely], distance[likely] / (n[left] + n[right])[likely]))
+                if closest_only:
+                    left, right, distance = (np.concatenate(x) for x in zip(*found[-2:], strict=True))
+                    best = closest(left, right, distance)
+                    found = [(left[best], right[best], distance[best])]
+            left, right, _ = (np.concatenate(x) for x in zip(*found, strict=True))
             a, b = np.minimum(row[left], row[right]), np.maximum(row[left], row[right])
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -242,7 +251,8 @@ def _blocks(distinct: DataFrame) -> DataFrame:
     ranked = common.groupBy("row", "length").agg(F.sort_array(F.collect_list(F.struct("times", "token"))).alias("common"), F.sum(F.log("times")).alias("typical"))
     alone = F.col("length") - F.size("common")
     kept = F.greatest(F.col("length") - F.floor(F.col("length") * SHARED / SKETCH).cast("int") + 1 - alone, F.lit(0))
-    return ranked.select("row", (F.col("typical") / F.col("length")).alias("typical"), F.explode(F.slice("common", 1, kept)["token"]).alias("token"))
+    rarest = ranked.select("row", (F.col("typical") / F.col("length")).alias("typical"), F.slice("common", 1, kept)["token"].alias("tokens"))
+    return rarest.select("row", "typical", F.size("tokens").alias("blocks"), F.explode("tokens").alias("token"))
 
 
 def _candidates(block: DataFrame, groups: DataFrame, distinct: DataFrame, closest_only: bool) -> DataFrame:
@@ -270,7 +280,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     as null, when it has no other.
     """
     texts = docs.select(doc_key().alias("doc"), F.xxhash64("doc_id", "text").alias("row"), "text")
-    sketches = cut_lineage(map_texts(texts, _sketches, "doc long, row long, n long, h1 long, h2 long, sketch array<long>, parities binary"), "sketches")
+    sketches = cut_lineage(map_texts(texts, _sketches, "doc long, row long, n long, h1 long, h2 long, sketch array<int>, parities binary"), "sketches")
     filled = sketches.filter("n > 0").drop("doc").dropDuplicates(["row"])
     first = filled.groupBy("n", "h1", "h2").agg(F.min("row").alias("first"))
     members = cut_lineage(filled.select("row", "n", "h1", "h2").join(first, ["n", "h1", "h2"]).select("row", "first"), "equal_sets")
@@ -278,8 +288,9 @@ def link_similar(docs: DataFrame) -> DataFrame:
     block = cut_lineage(_blocks(distinct), "similar_blocks")
 
     pivots = block.groupBy("token").agg(F.max_by("row", F.struct("typical", "row")).alias("pivot"))
-    met = block.join(pivots, "token").filter("row != pivot").groupBy("row", "pivot").count()
-    best = met.groupBy("row").agg(F.max(F.struct("count", "pivot")).alias("best")).select(F.col("row").alias("a"), F.col("best.pivot").alias("b"))
+    met = block.join(pivots, "token").filter("row != pivot").groupBy("row", "pivot", "blocks").count()
+    # Near copies meet in most of their blocks; the searches find the others.
+    best = met.filter("2 * count >= blocks").groupBy("row").agg(F.max(F.struct("count", "pivot")).alias("best")).select(F.col("row").alias("a"), F.col("best.pivot").alias("b"))
     near = cut_lineage(_likely(best, distinct), "near_pivots")
     pairs = near.unionByName(_candidates(block, near.select(F.col("a").alias("row"), F.col("b").alias("component")), distinct, closest_only=True))
 
