@@ -108,7 +108,7 @@ def test_consumer_retries_and_reuse(spark):
               request(1, {"tipo": "Q1", "zona": "Z1", "conf": "0.5"}, 30),
               request(2, {"tipo": "Q1", "zona": "Z1", "conf": "abc"}, 31),
               request(3, {"tipo": "Q9", "zona": "Z1"}, 32),
-              request(4, {"tipo": "Q1", "zona": "Z1", "conf": "0.5"}, 95),
+              request(4, {"tipo": "Q1", "zona": "Z1", "conf": "0.5"}, 95),  # sent late by its own clock, not the broker's
               "not json"]
     write_batches(spark, f"{run}/topic", [[0, 1, 2], [3, 4, 5]], lambda i: values[i])
     zones = read_zones(spark)
@@ -117,7 +117,7 @@ def test_consumer_retries_and_reuse(spark):
     run_consumer(spark, consumer, (f"{run}/topic/*/*.parquet", None), f"{run}/ck")
     got = {r["request_id"]: (r["cache_status"], r["outcome"], r["attempts"]) for r in consumer.answers().collect()}
     assert got == {"r0": ("miss", "answered", 1), "r1": ("hit", "answered", 1), "r2": ("miss", "dead_letter", 3),
-                   "r3": ("miss", "answered", 1), "r4": ("miss", "answered", 1)}
+                   "r3": ("miss", "answered", 1), "r4": ("hit", "answered", 1)}
     answer = json.loads([r for r in consumer.answers().collect() if r["request_id"] == "r1"][0]["answer"])
     assert answer["count"] == 4
     dlq = topics.read_published(spark, consumer.topics_root, "dlq_topic").count()
@@ -131,3 +131,34 @@ def test_attempts_that_never_completed_are_not_read(spark, tmp_path):
     topics.publish(rows, str(tmp_path), 0, ["a"])
     rows.drop("topic").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(tmp_path / "a" / "batch-000000000001-lost"))
     assert topics.read_published(spark, str(tmp_path), "a").count() == 2
+
+
+def test_service_counts_every_attempt_and_resumes(spark):
+    from zonalytics.operators.membership import zone_memberships
+    from zonalytics.sources.buildings import typed_measures
+    from zonalytics.sources.zones import read_zones
+    from zonalytics.streaming.consumer import RequestConsumer
+    from zonalytics.streaming.service import ServiceMetrics, start_service, stop_when_drained
+
+    from .test_zone_cases import ROWS, SCHEMA as BSCHEMA
+
+    run = tempfile.mkdtemp()
+    good, bad = {"tipo": "Q1", "zona": "Z1", "conf": "0.5"}, {"tipo": "Q1", "zona": "Z1", "conf": "abc"}
+    value = lambda i: request(i, bad if i % 50 == 7 else good, 0)  # the broker's time is i seconds
+    zones = read_zones(spark)
+    members = zone_memberships(typed_measures(spark.createDataFrame(ROWS, BSCHEMA)), zones)
+
+    def serve():
+        consumer = RequestConsumer(spark, members, zones, f"{run}/out")
+        metrics = ServiceMetrics(spark, f"{run}/metrics")
+        stop_when_drained(start_service(spark, consumer, metrics, (f"{run}/topic/*/*.parquet", None), f"{run}/ck", files_per_batch=1))
+        return {r["window_start"].minute: r for r in metrics.index.read(spark).collect()}
+
+    write_batches(spark, f"{run}/topic", [range(0, 100), range(100, 150)], value)
+    assert sorted(serve()) == [0]
+    write_batches(spark, f"{run}/topic", [range(150, 290)], value, prefix="c", first=2, offset=150)
+    found = serve()
+    # Minutes 0 to 2 have closed; 2, 1 and 1 of their 60 requests fail three times.
+    assert {m: r["throughput"] for m, r in found.items()} == {0: 58, 1: 59, 2: 59}
+    assert found[0]["retry_rate"] == 6 / 64 and found[0]["hit_rate"] == 57 / 64 and found[1]["hit_rate"] == 58 / 62
+    assert all(0 < r["p50_latency"] <= r["p95_latency"] for r in found.values())

@@ -111,3 +111,18 @@ def retry_rounds_job(spark: SparkSession, tables_dir: str, max_attempts: int = A
         if spark.read.parquet(f"{run}/round-{r + 1}").limit(1).count() == 0:
             break
     return spark.read.parquet(f"{run}/final/round-*")
+
+
+def live_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole service over the request topic until it is drained: requests
+    answered or dead-lettered, every attempt's event counted, and the metrics of
+    each closed minute read back from the index."""
+    from zonalytics.plans.zones import catalog, members
+    from zonalytics.streaming.consumer import RequestConsumer
+    from zonalytics.streaming.service import ServiceMetrics, start_service, stop_when_drained
+
+    run = new_run_dir(spark, "service")
+    consumer = RequestConsumer(spark, members(spark, tables_dir), catalog(spark, tables_dir), f"{run}/consumer")
+    metrics = ServiceMetrics(spark, f"{run}/metrics")
+    stop_when_drained(start_service(spark, consumer, metrics, _table_topic(tables_dir, "request_log"), f"{run}/checkpoint"))
+    return metrics.index.read(spark)

@@ -7,21 +7,26 @@ Each micro-batch of the request and retry topics is handled as a set:
 * invalid requests fail: the count is raised and the envelope goes back to
   the retry topic, or to the dead-letter topic at the third failed attempt;
 * cacheable requests reuse a stored answer that is still valid (60 s from its
-  write), decided per key in (ts, id, partition, offset) order together with
-  the stored results of earlier batches; misses are answered from the
-  buildings' profile and upserted into the stored results;
+  write), decided per key in broker order (time, partition, offset) together
+  with the stored results of earlier batches; misses are answered from the
+  buildings' profile and upserted into the stored results.  Times in envelopes
+  are set by clients and decide nothing;
 * valid requests of another type get the error answer and neither use nor
   write stored answers.
 
-Every attempt emits one metric event and its counter events.  All outputs
-are published once per batch id, so a replayed batch adds nothing, and the
-query's checkpoint keeps offsets, so a restart neither loses nor repeats.
+Every attempt emits one metric event, with the time its batch took to answer or
+fail it, and its counter events.  All outputs are published once per batch id,
+so a replayed batch adds nothing, and the query's checkpoint keeps offsets, so a
+restart neither loses nor repeats.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from zonalytics.functions import json as J
 from zonalytics.functions.requests import ANSWERED_TYPES, UNKNOWN_TYPE_ERROR, dead_letter_reason, decode_requests, with_request_key
@@ -41,14 +46,19 @@ RESULT_SCHEMA = "request_key string, computed_at timestamp, expires_at timestamp
 
 
 class RequestConsumer:
-    """Answers micro-batches of requests; outputs live under ``root``."""
+    """Answers micro-batches of requests; outputs live under ``root``.
+
+    With ``kafka``, the broker's options, retries, dead letters and events go to
+    their topics on the broker too.
+    """
 
     def __init__(self, spark: SparkSession, members: DataFrame, zones: DataFrame, root: str,
-                 ttl_s: int = R.DEFAULT_TTL_S, retention_s: int = 600):
+                 ttl_s: int = R.DEFAULT_TTL_S, retention_s: int = 600, kafka: dict | None = None):
         self.spark = spark
         self.retention_s = retention_s
         self.root = root.rstrip("/")
         self.ttl_s = ttl_s
+        self.kafka = kafka
         self.zones = zones
         self.profile = cut_lineage(confidence_profile(members))
         self.answers_root = f"{self.root}/answers"
@@ -69,11 +79,12 @@ class RequestConsumer:
     # -- one micro-batch ------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         origin = J.parse(F.col("msg_value"))
-        offset = F.get_json_object("msg_value", "$.origin.offset").try_cast("bigint")
+        exact = lambda name: F.get_json_object("msg_value", f"$.origin.{name}").try_cast("bigint")
         d = with_request_key(dead_letter_reason(decode_requests(batch, keep_raw=True))).select(
             "*",
             F.coalesce(J.integer(origin, "$.origin.partition"), F.col("kafka_partition")).alias("origin_partition"),
-            F.coalesce(offset, F.col("kafka_offset")).alias("origin_offset"),
+            F.coalesce(exact("offset"), F.col("kafka_offset")).alias("origin_offset"),
+            F.coalesce(F.timestamp_micros(exact("micros")), F.col("kafka_ts")).alias("attempt_ts"),
         ).persist()
         try:
             self._process(d, batch_id)
@@ -81,10 +92,11 @@ class RequestConsumer:
             d.unpersist()
 
     def _process(self, d: DataFrame, batch_id: int) -> None:
+        picked_up = time.monotonic()
         named = F.col("decoded") & F.col("tipo").isNotNull() & F.col("zona").isNotNull()
         valid, t = F.col("valid"), F.col("query_type")
-        is_cacheable = named & valid & t.isin(*ANSWERED_TYPES) & F.col("ts").isNotNull()
-        is_direct = named & valid & ~(t.isin(*ANSWERED_TYPES) & F.col("ts").isNotNull())
+        is_cacheable = named & valid & t.isin(*ANSWERED_TYPES)
+        is_direct = named & valid & ~t.isin(*ANSWERED_TYPES)
         is_failed = named & ~valid
         # One pass over the (persisted) batch decides which paths have work.
         sizes = d.agg(F.count_if(is_cacheable).alias("c"), F.count_if(is_direct).alias("d"),
@@ -109,7 +121,7 @@ class RequestConsumer:
                 "origin_partition", "origin_offset", "request_id", "request_key", F.lit("miss").alias("cache_status"),
                 F.lit("dead_letter").alias("outcome"), F.col("new_count").alias("attempts"),
                 F.lit(None).cast("string").alias("answer")))
-            attempts.append(failed.select("request_id", "query_type", "zone_id", "retry_count",
+            attempts.append(failed.select("request_id", "query_type", "zone_id", "retry_count", "attempt_ts",
                                           F.lit(False).alias("cache_hit"), F.lit(False).alias("backend_ok")))
 
         merged = None
@@ -119,11 +131,11 @@ class RequestConsumer:
             marked = cut_lineage(self._marks(cacheable, stored))
             misses = marked.filter(F.col("cache_status") == "miss")
             computed = answer_requests(misses.drop("cache_status", "reused_from"), None, self.zones, profile=self.profile)
-            computed = cut_lineage(computed.select("request_key", "kafka_partition", "kafka_offset", "ts",
+            computed = cut_lineage(computed.select("request_key", "kafka_partition", "kafka_offset", "kafka_ts",
                                                    answer_json(computed).alias("answer")))
             new_results = computed.select(
-                "request_key", F.col("ts").alias("computed_at"),
-                (F.col("ts") + F.make_dt_interval(secs=F.lit(self.ttl_s))).alias("expires_at"), "answer",
+                "request_key", F.col("kafka_ts").alias("computed_at"),
+                (F.col("kafka_ts") + F.make_dt_interval(secs=F.lit(self.ttl_s))).alias("expires_at"), "answer",
             )
             merged = self._prune(R.upsert_results(stored, new_results), d)
             # A hit takes its key's answer from a miss of this batch or, failing
@@ -136,7 +148,7 @@ class RequestConsumer:
                       .withColumn("answer", F.coalesce("answer", "_batch", "_stored")))
             outputs.append(cached.select("origin_partition", "origin_offset", "request_id", "request_key", "cache_status",
                                          F.lit("answered").alias("outcome"), (count + 1).alias("attempts"), "answer"))
-            attempts.append(cached.select("request_id", "query_type", "zone_id", "retry_count",
+            attempts.append(cached.select("request_id", "query_type", "zone_id", "retry_count", "attempt_ts",
                                           (F.col("cache_status") == "hit").alias("cache_hit"), F.lit(True).alias("backend_ok")))
 
         if sizes["d"]:
@@ -147,30 +159,36 @@ class RequestConsumer:
             outputs.append(answered.select("origin_partition", "origin_offset", "request_id", "request_key",
                                            F.lit("miss").alias("cache_status"), F.lit("answered").alias("outcome"),
                                            (count + 1).alias("attempts"), "answer"))
-            attempts.append(direct.select("request_id", "query_type", "zone_id", "retry_count",
+            attempts.append(direct.select("request_id", "query_type", "zone_id", "retry_count", "attempt_ts",
                                           F.lit(False).alias("cache_hit"), F.lit(True).alias("backend_ok")))
 
         if routed:
-            topics.publish(_union(routed), self.topics_root, batch_id, [AT.RETRY_TOPIC, AT.DLQ_TOPIC])
+            self._publish(_union(routed), "msg_value", self.topics_root, batch_id, [AT.RETRY_TOPIC, AT.DLQ_TOPIC])
+        if outputs:
+            out = _union(outputs).select(
+                F.col("origin_partition").alias("kafka_partition"), F.col("origin_offset").alias("kafka_offset"),
+                "request_id", "request_key", "cache_status", "outcome", F.col("attempts").cast("int"), "answer",
+                F.lit("answers").alias("topic"))
+            topics.publish(out, self.answers_root, batch_id, ["answers"])
         if attempts:
-            # Every attempt emits one metric event and its counter events.
+            # The attempts of a batch are done together, once their answers are written.
             att = (_union(attempts).withColumn("retry_count", F.coalesce("retry_count", F.lit(0)))
-                   .withColumn("attempt_ts", F.current_timestamp()).withColumn("latency_s", F.lit(None).cast("double")))
+                   .withColumn("latency_s", F.lit(time.monotonic() - picked_up)))
             metric_rows = AT.metric_events(att).select(F.lit(METRICS_TOPIC).alias("topic"), AT.metric_json().alias("value"))
             counter_rows = AT.counter_events(att).select(
                 F.lit(COUNTERS_TOPIC).alias("topic"),
                 F.to_json(F.struct(F.col("event").alias("evento"), F.col("latency_s").alias("latencia"))).alias("value"),
             )
-            topics.publish(metric_rows.unionByName(counter_rows), self.events_root, batch_id, [METRICS_TOPIC, COUNTERS_TOPIC])
-        if outputs:
-            out = _union(outputs).select(
-                F.col("origin_partition").alias("kafka_partition"), F.col("origin_offset").alias("kafka_offset"),
-                "request_id", "request_key", "cache_status", "outcome", F.col("attempts").cast("int"), "answer",
-                F.lit("answers").alias("topic"))
-            topics.publish(out, self.answers_root, batch_id, ["answers"])
+            self._publish(metric_rows.unionByName(counter_rows), "value", self.events_root, batch_id, [METRICS_TOPIC, COUNTERS_TOPIC])
+        # Last, as a replayed batch must find the results as they were.
         if merged is not None:
             self._store(merged, batch_id)
 
+    def _publish(self, rows: DataFrame, value: str, root: str, batch_id: int, names: list[str]) -> None:
+        topics.publish(rows, root, batch_id, names)
+        if self.kafka:
+            topics.send_published(self.spark, root, batch_id, names, value, self.kafka)
+
     def _prune(self, results: DataFrame, batch: DataFrame) -> DataFrame:
         """Drops results expired well before the broker time of the batch's
         first new request; they can no longer serve a request arriving in time
@@ -188,10 +206,11 @@ class RequestConsumer:
         latest write per key so reuse continues across batches."""
         keys = cacheable.select("request_key").distinct()
         seeds = stored.join(keys, "request_key").select(
-            "request_key", F.lit(None).cast("string").alias("request_id"), F.lit(-1).alias("kafka_partition"),
-            F.lit(-1).cast("bigint").alias("kafka_offset"), F.col("computed_at").alias("ts"),
+            "request_key", F.lit(-1).alias("kafka_partition"), F.lit(-1).cast("bigint").alias("kafka_offset"), F.col("computed_at").alias("ts"),
         )
-        timeline = cacheable.select("request_key", "request_id", "kafka_partition", "kafka_offset", "ts").unionByName(seeds)
+        timeline = cacheable.select("request_key", "kafka_partition", "kafka_offset", F.col("kafka_ts").alias("ts")).unionByName(seeds)
+        # Ids would come before partitions in the order.
+        timeline = timeline.withColumn("request_id", F.lit(None).cast("string"))
         marks = R.reuse_marks(timeline, [self.ttl_s]).filter(F.col("kafka_offset") >= 0)
         return cacheable.join(marks.select("kafka_partition", "kafka_offset", "cache_status", "reused_from"),
                               ["kafka_partition", "kafka_offset"])
@@ -199,7 +218,8 @@ class RequestConsumer:
     @staticmethod
     def _envelope(new_count, problem):
         params = F.struct(*[F.col(p).alias(p) for p in ("tipo", "zona", "conf", "zona_b", "bins")])
-        origin = F.struct(F.col("origin_partition").alias("partition"), F.col("origin_offset").alias("offset"))
+        origin = F.struct(F.col("origin_partition").alias("partition"), F.col("origin_offset").alias("offset"),
+                          F.unix_micros("attempt_ts").alias("micros"))
         seconds = F.unix_micros("ts").cast("double") / F.lit(1_000_000.0)
         return F.to_json(F.struct(
             F.col("request_id").alias("id"), seconds.alias("timestamp"), new_count.alias("retry_count"),
@@ -218,8 +238,23 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def start_consumer(spark: SparkSession, consumer: RequestConsumer, requests: tuple[str, str | None], checkpoint: str,
+                   fmt: str = "parquet", files_per_batch: int | None = None, kafka_options: dict | None = None,
+                   **trigger) -> StreamingQuery:
+    """Starts the consumer; ``trigger`` as for a stream writer, without it batch
+    follows batch until the query is stopped.
+
+    ``files_per_batch``, or ``maxOffsetsPerTrigger`` in ``kafka_options``, bounds
+    a micro-batch, so a first start does not take the whole topic at once.
+    """
+    stream = request_stream(spark, requests, retry_root=consumer.topics_root, fmt=fmt, files_per_batch=files_per_batch,
+                            kafka_options=kafka_options)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(consumer.process)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def run_consumer(spark: SparkSession, consumer: RequestConsumer, requests: tuple[str, str | None], checkpoint: str,
-                 fmt: str = "parquet") -> None:
+                 fmt: str = "parquet", files_per_batch: int | None = None) -> None:
     """Runs the consumer until the request and retry topics are drained.
 
     Requeued requests land in the retry topic after a run has fixed its end
@@ -227,10 +262,7 @@ def run_consumer(spark: SparkSession, consumer: RequestConsumer, requests: tuple
     reads nothing new.
     """
     while True:
-        stream = request_stream(spark, requests, retry_root=consumer.topics_root, fmt=fmt)
-        query = (stream.writeStream.option("checkpointLocation", checkpoint)
-                 .foreachBatch(consumer.process).trigger(availableNow=True).start())
+        query = start_consumer(spark, consumer, requests, checkpoint, fmt, files_per_batch, availableNow=True)
         query.awaitTermination()
-        progress = query.recentProgress
-        if sum(p["numInputRows"] for p in progress) == 0:
+        if sum(p["numInputRows"] for p in query.recentProgress) == 0:
             return
