@@ -9,9 +9,12 @@ one or two counter events.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonalytics.functions.requests import normalize_requests
+from zonalytics.operators.quantiles import exact_percentiles
+
 # At most this many attempts per request; the count is raised before the test.
 MAX_ATTEMPTS = 3
 RETRY_TOPIC = "reintentos_topic"
@@ -177,3 +180,93 @@ def routed_envelopes(routed: DataFrame) -> DataFrame:
     )
     envelope = F.struct(F.col("request_id").alias("id"), F.col("retry_count").alias("retry_count"), params.alias("params"))
     return routed.select("topic", F.to_json(envelope, {"ignoreNullFields": "true"}).alias("value"))
+
+
+def as_requests(attempts: DataFrame) -> DataFrame:
+    """Attempts with their parameters checked and defaults applied as for a new
+    request; the raw texts keep their wire names."""
+    return normalize_requests(attempts.withColumnsRenamed({"query_type": "tipo", "zone_id": "zona", "zone_b": "zona_b"}))
+
+
+def recovery_rate(attempts: DataFrame) -> DataFrame:
+    """Per raw query type, what became of requests whose first attempt failed."""
+    lines = distinct_lines(attempts.filter(F.col("request_id").isNotNull())).withColumn("outcome", outcome())
+    ok = F.col("outcome").isin(*SUCCESS_OUTCOMES)
+    requests = lines.groupBy("request_id").agg(
+        F.min(F.struct("attempt_ts", "retry_count", ok.alias("ok"), "query_type")).alias("first"),
+        F.max(ok).alias("answered"), F.max(F.col("outcome") == "dlq").alias("dead"))
+    counts = requests.filter(~F.col("first.ok")).groupBy(F.col("first.query_type").alias("query_type")).agg(
+        F.count(F.lit(1)).alias("first_failed"), F.count_if("answered").alias("recovered"),
+        F.count_if(~F.col("answered") & F.col("dead")).alias("dead_lettered"))
+    return counts.withColumn("recovery_rate", F.col("recovered") / F.col("first_failed"))
+
+
+def outages(attempts: DataFrame) -> DataFrame:
+    """Runs of minutes in which most calls of the answer service failed, and what
+    became of the requests that failed in them.
+
+    Calls with invalid parameters fail on a healthy service too and do not count.
+    """
+    lines = attempts.dropDuplicates()
+    minute = F.date_trunc("minute", "attempt_ts").alias("minute")
+    calls = as_requests(lines.filter(~F.coalesce("cache_hit", F.lit(False)))).filter("valid").select(
+        minute, "attempt_ts", "request_id", (~F.coalesce("backend_ok", F.lit(False))).alias("failed"))
+    minutes = calls.groupBy("minute").agg(F.count(F.lit(1)).alias("calls"), F.count_if("failed").alias("failed"))
+    # One row per minute from here on.
+    down = minutes.filter("2 * failed > calls")
+    place = F.unix_seconds("minute") / 60 - F.row_number().over(Window.orderBy("minute"))
+    runs = down.withColumn("start_ts", F.min("minute").over(Window.partitionBy(place)))
+    totals = runs.groupBy("start_ts").agg((F.max("minute") + F.make_dt_interval(mins=F.lit(1))).alias("end_ts"),
+                                          F.sum("calls").alias("calls"), F.sum("failed").alias("failed"))
+    hit = calls.filter(F.col("failed") & F.col("request_id").isNotNull()).join(runs.select("minute", "start_ts"), "minute")
+    hit = hit.groupBy("start_ts", "request_id").agg(F.min("attempt_ts").alias("failed_ts"))
+    later = lines.filter(F.col("request_id").isNotNull()).groupBy("request_id").agg(
+        F.max(F.when(outcome().isin(*SUCCESS_OUTCOMES), F.col("attempt_ts"))).alias("answered_ts"),
+        F.max(F.when(outcome() == "dlq", F.col("attempt_ts"))).alias("dead_ts"))
+    recovered = F.coalesce(F.col("answered_ts") > F.col("failed_ts"), F.lit(False))
+    ends = hit.join(later, "request_id").groupBy("start_ts").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(recovered).alias("recovered"),
+        F.count_if(~recovered & (F.col("dead_ts") >= F.col("failed_ts"))).alias("dead_lettered"))
+    return totals.join(ends, "start_ts", "left").fillna(0, ["requests", "recovered", "dead_lettered"])
+
+
+def load_profile(attempts: DataFrame) -> DataFrame:
+    """Per minute, the calls of the answer service running in it, the most at one
+    instant, and the seconds they kept it busy.
+
+    The number of running calls rises at each start and falls at each end.  It is
+    summed up over minutes first and then inside each minute, by instants.
+    """
+    us = 60_000_000
+    start = F.unix_micros("attempt_ts")
+    took = F.round(F.col("latency_s") * 1e6)
+    timed = attempts.dropDuplicates().filter(~F.coalesce("cache_hit", F.lit(False)) & (took > 0) & (took < 9e18))
+    calls = timed.select(start.alias("start"), (start + took.cast("long")).alias("end"))
+    minute = lambda c: F.floor(F.col(c) / us)
+    touched = calls.withColumn("minute", F.explode(F.sequence(minute("start"), F.floor((F.col("end") - 1) / us))))
+    inside = F.least("end", (F.col("minute") + 1) * us) - F.greatest("start", F.col("minute") * us)
+    minutes = touched.groupBy("minute").agg(F.count(F.lit(1)).alias("calls"), (F.sum(inside) / 1e6).alias("busy_s"))
+    change = lambda at, by: F.struct(F.col(at).alias("at"), F.lit(by).alias("by"))
+    changes = calls.select(F.inline(F.array(change("start", 1), change("end", -1))))
+    changes = changes.unionByName(minutes.select((F.col("minute") * us).alias("at"), F.lit(0).alias("by")))
+    instants = changes.groupBy("at").agg(F.sum("by").alias("by")).withColumn("minute", minute("at"))
+    before = F.sum("by").over(Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))
+    entering = instants.groupBy("minute").agg(F.sum("by").alias("by")).select("minute", F.coalesce(before, F.lit(0)).alias("entering"))
+    running = F.sum("by").over(Window.partitionBy("minute").orderBy("at"))
+    highest = instants.withColumn("running", running).groupBy("minute").agg(F.max("running").alias("running"))
+    peaks = highest.join(entering, "minute").select("minute", (F.col("running") + F.col("entering")).alias("peak"))
+    return minutes.join(peaks, "minute").select(F.timestamp_micros(F.col("minute") * us).alias("minute_start"), "calls", "peak", "busy_s")
+
+
+def service_levels(decoded: DataFrame, attempts: DataFrame, timeout_s: float = 5.0) -> DataFrame:
+    """Per minute of sending, how many requests were answered, how many within
+    ``timeout_s``, and exact percentiles of their wait, queue and retries included."""
+    sent = decoded.filter(F.col("request_id").isNotNull()).groupBy("request_id").agg(F.min("kafka_ts").alias("sent"))
+    took = F.coalesce(F.nanvl("latency_s", F.lit(0.0)), F.lit(0.0))
+    done = attempts.filter(outcome().isin(*SUCCESS_OUTCOMES)).select("request_id", "attempt_ts", took.alias("took")).distinct()
+    wait = (F.unix_micros("attempt_ts") - F.unix_micros("sent")) / 1e6 + F.col("took")
+    waits = sent.join(done, "request_id", "left").groupBy("request_id", F.date_trunc("minute", "sent").alias("minute_start")).agg(F.min(wait).alias("wait"))
+    counts = waits.groupBy("minute_start").agg(F.count(F.lit(1)).alias("requests"), F.count("wait").alias("answered"),
+                                               F.count_if(F.col("wait") <= timeout_s).alias("within_5s"))
+    percentiles = exact_percentiles(waits, ["minute_start"], "wait", [0.5, 0.95], names=["p50_wait_s", "p95_wait_s"]).drop("n")
+    return counts.join(percentiles, "minute_start", "left")

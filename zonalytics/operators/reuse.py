@@ -28,10 +28,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalytics.functions.requests import ANSWERED_TYPES
+from zonalytics.session import cut_lineage
 
 DEFAULT_TTL_S = 60
 # Length of the time chunks a key's timeline is cut into.
@@ -329,3 +330,63 @@ def upsert_results(stored: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy("request_key").agg(
         F.max_by(F.struct("computed_at", "expires_at", "answer"), "computed_at").alias("_r")
     ).select("request_key", "_r.computed_at", "_r.expires_at", "_r.answer")
+
+
+def _recent(keys: DataFrame, capacity: int) -> DataFrame:
+    """The ``capacity`` keys used last, per part."""
+    latest = keys.groupBy("part", "request_key").agg(F.max("at").alias("at"))
+    rank = F.row_number().over(Window.partitionBy("part").orderBy(F.desc("at")))
+    return latest.withColumn("rank", rank).filter(F.col("rank") <= capacity).drop("rank")
+
+
+def _recency_hits(capacities: list[int]):
+    """Counts hits per capacity.  Each part begins with the keys used last before
+    it, oldest first; the keys since a key's latest use are those before it in
+    the list of recent ones."""
+    def fn(batches):
+        part, recent = None, []
+        for pdf in batches:
+            hits = dict.fromkeys(capacities, 0)
+            for here, key, counted in zip(pdf["part"], pdf["request_key"], pdf["counted"]):
+                if here != part:
+                    part, recent = here, []
+                place = recent.index(key) if key in recent else capacities[-1]
+                if place < len(recent):
+                    del recent[place]
+                recent.insert(0, key)
+                del recent[capacities[-1]:]
+                if counted:
+                    for c in capacities:
+                        hits[c] += place < c
+            yield pd.DataFrame({"capacity": list(hits), "hits": list(hits.values())})
+    return fn
+
+
+def hit_rate_by_capacity(requests: DataFrame, capacities: list[int]) -> DataFrame:
+    """Hit rate of stores that hold so many answers and evict the least recently
+    used one.
+
+    ``requests`` (request_key, kafka_ts, kafka_partition, kafka_offset) are cut
+    into parts of their order, which are replayed at the same time.  A part needs
+    to know only as many keys used last before it as the largest store holds.
+    These come from doubling: after each round a part knows the keys of twice as
+    many parts before it.
+    """
+    capacities = sorted(capacities)
+    order = ["kafka_ts", "kafka_partition", "kafka_offset"]
+    spread = requests.select("request_key", *order).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = cut_lineage(spread.select("request_key", F.monotonically_increasing_id().alias("at")), "ordered_requests")
+    rows = rows.withColumn("part", F.shiftright("at", 33))
+    last = rows.agg(F.max("part")).first()[0] or 0
+    recent, step = cut_lineage(_recent(rows, capacities[-1]), "recent_keys"), 1
+    while step <= last:
+        before = recent.withColumn("part", F.col("part") + step).filter(F.col("part") <= last)
+        recent, step = cut_lineage(_recent(recent.unionByName(before), capacities[-1]), "recent_keys"), 2 * step
+    entering = recent.withColumn("part", F.col("part") + 1).withColumn("counted", F.lit(False))
+    timeline = rows.withColumn("counted", F.lit(True)).unionByName(entering).repartition("part").sortWithinPartitions("part", "at")
+    found = timeline.select("part", "request_key", "counted").mapInPandas(_recency_hits(capacities), "capacity int, hits long")
+    sizes = rows.sparkSession.createDataFrame([(c,) for c in capacities], "capacity int")
+    total = rows.agg(F.count(F.lit(1)).alias("requests"))
+    counts = sizes.join(found.groupBy("capacity").agg(F.sum("hits").alias("hits")), "capacity", "left").crossJoin(F.broadcast(total))
+    hits = F.coalesce("hits", F.lit(0))
+    return counts.select("capacity", "requests", hits.alias("hits"), F.when(F.col("requests") > 0, hits / F.col("requests")).alias("hit_rate"))

@@ -6,11 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalytics.functions.requests import decode_requests
+from zonalytics.functions.requests import decode_requests, with_request_key
 from zonalytics.operators import attempts as AT
 from zonalytics.operators import counters as C
 from zonalytics.operators import windows as W
+from zonalytics.operators.answers import ANSWER_COLUMNS, answer_requests
 from zonalytics.operators.quantiles import exact_percentiles
+from zonalytics.plans.zones import catalog, members
+from zonalytics.session import cut_lineage, output_dir
+from zonalytics.sources.storage import write_snapshot
 from zonalytics.sources.tables import read_log, read_table
 
 
@@ -92,3 +96,38 @@ def latency_by_outcome_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(pct, ["_qt", "outcome"], "left").select(
         F.when(F.col("_qt") != "\u0000null", F.col("_qt")).alias("query_type"), "outcome", "attempts", "p50_s", "p95_s"
     )
+
+
+def recovery_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AT.recovery_rate(attempt_log(spark, tables_dir))
+
+
+def outage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AT.outages(attempt_log(spark, tables_dir))
+
+
+def load_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AT.load_profile(attempt_log(spark, tables_dir))
+
+
+def service_level_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AT.service_levels(_decoded_requests(spark, tables_dir), attempt_log(spark, tables_dir))
+
+
+def replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replays dead-lettered requests that no other delivery answered, once each.
+
+    Stores the answers, and the requests that can never be answered as dead
+    letters with the reason; returns both, the latter marked as failed."""
+    log = attempt_log(spark, tables_dir)
+    answered = log.filter(AT.outcome().isin(*AT.SUCCESS_OUTCOMES) & F.col("request_id").isNotNull()).select("request_id").distinct()
+    letters = AT.dead_letters(log).join(answered, "request_id", "left_anti").select("request_id", *AT.PARAM_COLUMNS).distinct()
+    requests = cut_lineage(with_request_key(AT.as_requests(letters)), "replayed_requests")
+    results = answer_requests(requests, members(spark, tables_dir), catalog(spark, tables_dir))
+    unnamed = requests.filter("query_type is null or zone_id is null").withColumn("failed", F.lit(True))
+    both = results.unionByName(unnamed, allowMissingColumns=True)
+    columns = ["request_id", "query_type", "zone_id", "conf", F.col("zona_b").alias("zone_b"), "bins", "request_key", "failed", *ANSWER_COLUMNS]
+    path = write_snapshot(both.select(*columns, "problem"), output_dir(spark, "replayed_requests"))
+    replayed = spark.read.parquet(path)
+    write_snapshot(replayed.filter("failed").select("request_id", *AT.PARAM_COLUMNS, F.col("problem").alias("reason")), output_dir(spark, "unanswerable_requests"))
+    return replayed.drop("problem")

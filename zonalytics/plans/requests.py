@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalytics.functions.requests import (
+    ANSWERED_TYPES,
     DEFAULT_ZONE_B,
     dead_letter_reason,
     decode_requests,
@@ -21,7 +22,7 @@ from zonalytics.operators import attempts as AT
 from zonalytics.operators import reuse as R
 from zonalytics.operators import traffic as T
 from zonalytics.operators import zone_queries as Z
-from zonalytics.plans.zones import catalog, members
+from zonalytics.plans.zones import REPORT_CONF, catalog, materialize_zoned_job, members
 from zonalytics.session import cut_lineage, output_dir
 from zonalytics.sources.storage import write_snapshot
 from zonalytics.sources.tables import read_log, read_table
@@ -33,6 +34,8 @@ ANSWER_OUTPUT = (
 )
 # The instant the stored-results snapshot is taken at.
 SNAPSHOT_INSTANT = dt.datetime(2026, 3, 2, 9, 30, tzinfo=dt.timezone.utc)
+# What a stored answer takes, in MB.
+ANSWER_MB = 2
 # Window lengths compared by the reuse what-if study, in seconds.
 SWEEP_TTLS = (10, 30, 60, 120, 300)
 
@@ -208,3 +211,39 @@ def upsert_results_job(stored: DataFrame, new: DataFrame) -> DataFrame:
     spark = stored.sparkSession
     path = write_snapshot(R.upsert_results(stored, new), output_dir(spark, "stored_results"))
     return spark.read.parquet(path)
+
+
+def answerable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests with valid parameters and a type that has an answer."""
+    return prepared(spark, tables_dir).filter(F.col("valid") & F.col("query_type").isin(*ANSWERED_TYPES))
+
+
+def capacity_job(spark: SparkSession, tables_dir: str, store_mb: tuple[int, ...] = (50, 200, 500)) -> DataFrame:
+    """Hit rate that stores of these sizes would reach, at 2 MB an answer."""
+    return R.hit_rate_by_capacity(answerable(spark, tables_dir), [mb // ANSWER_MB for mb in store_mb])
+
+
+def warmup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fills the result table before a run: one answer for every known key, taken
+    from the stored zone table alone.  Returns the written table."""
+    zoned = materialize_zoned_job(spark, tables_dir)
+    known = answerable(spark, tables_dir).dropDuplicates(["request_key"])
+    results = A.answer_requests(known, zoned, catalog(spark, tables_dir))
+    columns = [c for c in A.ANSWER_COLUMNS if c != "error"]
+    path = write_snapshot(results.select("request_key", "query_type", *columns), output_dir(spark, "warm_results"))
+    return spark.read.parquet(path)
+
+
+def demand_job(spark: SparkSession, tables_dir: str, conf: float = REPORT_CONF) -> DataFrame:
+    """Requests for each catalog zone against its density; zones that are asked
+    about often but sparsely built have the largest gap."""
+    asked = F.array_distinct(F.array_compact(F.array("zona", F.when(F.col("tipo") == "Q4", F.coalesce("zona_b", F.lit(DEFAULT_ZONE_B))))))
+    d = decoded(spark, tables_dir).filter(F.col("decoded") & F.col("request_id").isNotNull())
+    pairs = d.select("request_id", F.explode(asked).alias("zone_id")).distinct()
+    demand = pairs.groupBy("zone_id").agg(F.count(F.lit(1)).alias("requests"))
+    density = Z.q3_density(members(spark, tables_dir), catalog(spark, tables_dir), conf).select("zone_id", "density")
+    # One row per catalog zone.
+    zones = density.join(demand, "zone_id", "left").fillna(0, ["requests"])
+    rank = lambda c: F.rank().over(Window.orderBy(F.desc(c)))
+    ranked = zones.withColumns({"demand_rank": rank("requests"), "density_rank": rank("density")})
+    return ranked.select("zone_id", "requests", "density", "demand_rank", "density_rank", (F.col("density_rank") - F.col("demand_rank")).alias("gap"))
