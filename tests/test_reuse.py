@@ -1,10 +1,12 @@
 """TTL reuse against a direct replay of the rule, across chunk sizes."""
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from zonalytics.operators import reuse as R
 from zonalytics.operators.reuse import reuse_marks, upsert_results, valid_at
 
 BASE = 1_700_000_000_000_000
@@ -79,3 +81,16 @@ def test_valid_results_and_upsert(spark, requests):
     new = spark.createDataFrame([("a", t(70), t(130), "z")], schema)
     merged = {r["request_key"]: r["answer"] for r in upsert_results(stored, new).collect()}
     assert merged == {"a": "z", "b": "y"}
+
+
+def test_one_key_rewrites_one_bucket(spark, tmp_path):
+    at = lambda s: dt.datetime(2024, 1, 1, 0, 0, s, tzinfo=dt.timezone.utc)
+    results = lambda *rows: spark.createDataFrame([(k, at(s), at(s + 1), a) for k, s, a in rows], "request_key string, computed_at timestamp, expires_at timestamp, answer string")
+    table = R.ResultTable(spark, str(tmp_path / "results"), buckets=8)
+    assert table.read() is None
+    table.upsert(results(*[(f"k{i}", 5, "old") for i in range(40)]))
+    before = table.table.folders()
+    table.upsert(results(("k1", 9, "new"), ("k1", 7, "between")))
+    table.upsert(results(("k1", 3, "late")))
+    changed = {p for p, f in table.table.folders().items() if before[p] != f}
+    assert len(changed) == 1 and {r.request_key: r.answer for r in table.read().collect()} == {f"k{i}": "new" if i == 1 else "old" for i in range(40)}

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from zonalytics.sources.buildings import buildings_scan
-from zonalytics.sources.storage import latest_snapshot, read_latest, write_snapshot
+from zonalytics.sources.storage import PartedTable, latest_snapshot, read_latest, write_snapshot
 from zonalytics.sources.zones import zone_catalog
 
 
@@ -54,3 +54,17 @@ def test_snapshots_replace_without_overwriting(spark):
     second = write_snapshot(spark.range(5), table)
     assert latest_snapshot(spark, table) == second and first != second
     assert read_latest(spark, table).count() == 5 and spark.read.parquet(first).count() == 3
+
+
+def test_replacing_a_part_leaves_the_others_alone(spark, tmp_path):
+    table = PartedTable(spark, str(tmp_path / "t"), "zone")
+    rows = lambda *pairs: spark.createDataFrame(pairs, "zone string, n int")
+    assert table.read() is None and table.folders() == {}
+    table.replace(rows(("a b/c", 1), ("01", 2), ("x", 3)))
+    before = table.folders()
+    table.replace(rows(("01", 5), ("01", 6)), ["01", "x"])
+    after = table.folders()
+    assert after["a b/c"] == before["a b/c"] and after["01"] != before["01"] and "x" not in after
+    assert sorted(map(tuple, table.read().select("zone", "n").collect())) == [("01", 5), ("01", 6), ("a b/c", 1)]
+    assert sorted(r.n for r in table.read_folders(before).collect()) == [1, 2, 3]
+    assert [r.n for r in table.read(["a b/c"]).collect()] == [1]

@@ -162,3 +162,43 @@ def test_service_counts_every_attempt_and_resumes(spark):
     assert {m: r["throughput"] for m, r in found.items()} == {0: 58, 1: 59, 2: 59}
     assert found[0]["retry_rate"] == 6 / 64 and found[0]["hit_rate"] == 57 / 64 and found[1]["hit_rate"] == 58 / 62
     assert all(0 < r["p50_latency"] <= r["p95_latency"] for r in found.values())
+
+
+def test_starting_from_latest_opens_no_old_file(spark, tmp_path):
+    topic, checkpoint = tmp_path / "topic", str(tmp_path / "ck")
+    topic.mkdir()
+    (topic / "old.parquet").write_text("not a Parquet file: reading it would fail")
+
+    def run():
+        stream = topics.file_topic_stream(spark, str(topic), "*.parquet")
+        topics.skip_existing(stream, checkpoint)
+        topics.publish_stream(stream, str(tmp_path / "out"), "new", checkpoint)
+
+    def arrive(name, offset):
+        new = spark.createDataFrame([(0, offset, T0, "x")], SCHEMA).toPandas()
+        new.astype({"kafka_partition": "int32"}).to_parquet(topic / name, coerce_timestamps="us")
+
+    run()
+    arrive("new.parquet", 5)
+    run()
+    arrive("newer.parquet", 6)
+    run()
+    assert sorted(r.kafka_offset for r in topics.read_published(spark, str(tmp_path / "out"), "new").collect()) == [5, 6]
+
+
+def test_reuse_over_several_batches_keeps_only_live_keys(spark):
+    from zonalytics.streaming.reuse import reuse_stream
+
+    run = tempfile.mkdtemp()
+    times = {"a": [0, 59, 60, 61, 130, 300, 301], "b": [5, 64, 65, 500]}
+    rows = sorted((t, k) for k, all_times in times.items() for t in all_times)
+    for i, low in enumerate(range(0, len(rows), 3)):
+        batch = [(k, 0, T0 + dt.timedelta(seconds=t), low + n) for n, (t, k) in enumerate(rows[low : low + 3])]
+        spark.createDataFrame(batch, "request_key string, kafka_partition int, kafka_ts timestamp, kafka_offset long").coalesce(1).write.parquet(f"{run}/topic/b{i}")
+    stream = (spark.readStream.schema("request_key string, kafka_partition int, kafka_ts timestamp, kafka_offset long")
+              .option("maxFilesPerTrigger", "1").parquet(f"{run}/topic/*/*.parquet"))
+    query = SM.run_to_files(reuse_stream(stream), f"{run}/out", f"{run}/ck")
+    got = {(r.request_key, int((r.kafka_ts.replace(tzinfo=dt.timezone.utc) - T0).total_seconds())): r.cache_status for r in spark.read.parquet(f"{run}/out").collect()}
+    misses = {("a", 0), ("a", 60), ("a", 130), ("a", 300), ("b", 5), ("b", 65), ("b", 500)}
+    assert got == {(k, t): "miss" if (k, t) in misses else "hit" for t, k in rows}
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1

@@ -88,6 +88,33 @@ def test_grid_strategy_agrees_with_inline(spark, zones):
     assert inline == grid
 
 
+def test_a_world_sized_zone_among_many_small_ones(spark):
+    boxes = [("world", -90.0, 90.0, -180.0, 180.0, 1.0)] + [(f"s{i:03}", i / 10, i / 10 + 0.05, 0.0, 0.05, 1.0) for i in range(300)]
+    many = spark.createDataFrame(boxes, "zone_id string, lat_min double, lat_max double, lon_min double, lon_max double, area_km2 double")
+    points = spark.createDataFrame([(i / 10 + d, 0.01) for i in range(0, 300, 7) for d in (0.0, 0.04, 0.07)] + [(None, 1.0), (-90.0, -180.0)], "latitude double, longitude double")
+    for r in with_zone_ids(points, many).collect():
+        inside = [z for z, a, b, c, d, _ in boxes if r.latitude is not None and a <= r.latitude <= b and c <= r.longitude <= d]
+        assert r.zone_ids == sorted(inside)
+
+
+def test_refreshing_a_tile_equals_building_the_table_anew(spark, zones, tmp_path):
+    from zonalytics.plans.zones import in_tile, refresh_tile
+    from zonalytics.sources.storage import PartedTable
+
+    raw = typed_measures(spark.createDataFrame(ROWS, SCHEMA))
+    box = zones.filter("zone_id = 'Z1'").first()
+    tile = {"lat_min": box.lat_min, "lat_max": (box.lat_min + box.lat_max) / 2, "lon_min": box.lon_min, "lon_max": box.lon_max}
+    table = PartedTable(spark, str(tmp_path / "zoned"), "zone_id")
+    table.replace(zone_memberships(raw, zones))
+    delivery = raw.filter(in_tile(tile) & (F.col("confidence") >= 0.7))
+    anew = zone_memberships(raw.filter(~F.coalesce(in_tile(tile), F.lit(False))).unionByName(delivery), zones)
+    order = lambda df: sorted(map(repr, df.select("zone_id", "latitude", "longitude", "area", "confidence").collect()))
+    first = refresh_tile(table, delivery, tile, zones).collect()
+    assert order(table.read()) == order(anew) and len(first) == zones.count()
+    again = {r.zone_id: r for r in refresh_tile(table, delivery, tile, zones).collect()}
+    assert order(table.read()) == order(anew) and all(r.members_before == r.members_after == {x.zone_id: x for x in first}[z].members_after for z, r in again.items())
+
+
 def test_laws_on_real_tables(spark):
     from zonalytics.plans import zones as plans
     from .conftest import tables

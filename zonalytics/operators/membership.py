@@ -80,23 +80,31 @@ def _grid_zone_ids(buildings: DataFrame, zones: DataFrame, lat: str, lon: str, c
     for b in BOUNDS:
         box_ok = box_ok & F.col(b).isNotNull() & ~F.isnan(F.col(b))
     box_ok = box_ok & (F.col("lat_min") <= F.col("lat_max")) & (F.col("lon_min") <= F.col("lon_max"))
-    cells = (
-        zones.filter(box_ok & F.col("zone_id").isNotNull())
-        .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("lat_min") / g), F.floor(F.col("lat_max") / g))))
-        .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("lon_min") / g), F.floor(F.col("lon_max") / g))))
-        .groupBy("_cy", "_cx")
-        .agg(F.collect_list(F.struct("zone_id", *BOUNDS)).alias("_cands"))
-    )
+    # A box lies in cells about as large as itself, so it has nine of them at most.
+    side = F.greatest(F.col("lat_max") - F.col("lat_min"), F.col("lon_max") - F.col("lon_min")) / g
+    level = F.when(side > 1, F.ceil(F.log2(side))).otherwise(0).cast("int")
+    boxes = zones.filter(box_ok & F.col("zone_id").isNotNull()).withColumn("_level", level)
     la, lo = F.col(lat), F.col(lon)
     ok = usable_point(la, lo)
-    keyed = buildings.withColumn("_cy", F.when(ok, F.floor(la / g))).withColumn("_cx", F.when(ok, F.floor(lo / g)))
-    joined = keyed.join(cells, ["_cy", "_cx"], "left")
-    matched = F.transform(
-        F.filter(F.coalesce(F.col("_cands"), F.array().cast(cells.schema["_cands"].dataType)),
-                 lambda z: in_box(la, lo, z["lat_min"], z["lat_max"], z["lon_min"], z["lon_max"])),
-        lambda z: z["zone_id"],
-    )
-    return joined.withColumn("zone_ids", F.array_sort(matched)).drop("_cy", "_cx", "_cands")
+    found = buildings.withColumn("_found", F.array().cast("array<string>"))
+    # Few sizes occur: each is twice the one before.
+    for row in boxes.select("_level").distinct().collect():
+        size = g * float(2 ** row["_level"])
+        cells = (
+            boxes.filter(F.col("_level") == row["_level"])
+            .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("lat_min") / size), F.floor(F.col("lat_max") / size))))
+            .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("lon_min") / size), F.floor(F.col("lon_max") / size))))
+            .groupBy("_cy", "_cx")
+            .agg(F.collect_list(F.struct("zone_id", *BOUNDS)).alias("_cands"))
+        )
+        keyed = found.withColumn("_cy", F.when(ok, F.floor(la / size))).withColumn("_cx", F.when(ok, F.floor(lo / size)))
+        matched = F.transform(
+            F.filter("_cands", lambda z: in_box(la, lo, z["lat_min"], z["lat_max"], z["lon_min"], z["lon_max"])),
+            lambda z: z["zone_id"],
+        )
+        both = F.concat("_found", F.coalesce(matched, F.array().cast("array<string>")))
+        found = keyed.join(cells, ["_cy", "_cx"], "left").withColumn("_found", both).drop("_cy", "_cx", "_cands")
+    return found.withColumn("zone_ids", F.array_sort("_found")).drop("_found")
 
 
 def with_zone_ids(

@@ -28,11 +28,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalytics.functions.requests import ANSWERED_TYPES
 from zonalytics.session import cut_lineage
+from zonalytics.sources.storage import PartedTable
 
 DEFAULT_TTL_S = 60
 # Length of the time chunks a key's timeline is cut into.
@@ -390,3 +391,26 @@ def hit_rate_by_capacity(requests: DataFrame, capacities: list[int]) -> DataFram
     counts = sizes.join(found.groupBy("capacity").agg(F.sum("hits").alias("hits")), "capacity", "left").crossJoin(F.broadcast(total))
     hits = F.coalesce("hits", F.lit(0))
     return counts.select("capacity", "requests", hits.alias("hits"), F.when(F.col("requests") > 0, hits / F.col("requests")).alias("hit_rate"))
+
+
+class ResultTable:
+    """Stored results in buckets of keys; a batch rewrites only the buckets that
+    its keys fall into."""
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.table, self.buckets = PartedTable(spark, path, "bucket"), buckets
+
+    def upsert(self, new: DataFrame) -> None:
+        """Merges ``new`` (request_key, computed_at, expires_at, answer), keeping
+        the latest result of each key."""
+        bucket = F.pmod(F.xxhash64("request_key"), F.lit(self.buckets)).cast("string").alias("bucket")
+        new = cut_lineage(new.select("*", bucket), "new_results")
+        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        stored = self.table.read(touched)
+        merged = upsert_results(stored if stored is not None else new.limit(0), new)
+        if touched:
+            self.table.replace(merged.select("*", bucket), touched)
+
+    def read(self) -> DataFrame | None:
+        rows = self.table.read()
+        return None if rows is None else rows.drop("bucket")

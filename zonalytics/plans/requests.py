@@ -205,12 +205,10 @@ def computed_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.join(answered, ["kafka_partition", "kafka_offset"]).select("request_key", "computed_at", "expires_at", "answer")
 
 
-def upsert_results_job(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Merges ``new`` into ``stored`` and writes the result as a new snapshot,
-    never over the snapshot being read; returns the written table."""
-    spark = stored.sparkSession
-    path = write_snapshot(R.upsert_results(stored, new), output_dir(spark, "stored_results"))
-    return spark.read.parquet(path)
+def upsert_results_job(table: R.ResultTable, new: DataFrame) -> DataFrame:
+    """Merges ``new`` into the stored results and returns them read back."""
+    table.upsert(new)
+    return table.read()
 
 
 def answerable(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,3 +126,16 @@ def live_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = ServiceMetrics(spark, f"{run}/metrics")
     stop_when_drained(start_service(spark, consumer, metrics, _table_topic(tables_dir, "request_log"), f"{run}/checkpoint"))
     return metrics.index.read(spark)
+
+
+def reuse_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hit or miss of every answerable request as the stream decides it, by broker
+    time, with its keys in Spark's state store."""
+    from zonalytics.functions.requests import ANSWERED_TYPES, prepared_requests
+    from zonalytics.streaming.reuse import reuse_stream
+
+    run = new_run_dir(spark, "reuse_stream")
+    requests = prepared_requests(SR.request_stream(spark, _table_topic(tables_dir, "request_log")))
+    marks = reuse_stream(requests.filter(F.col("valid") & F.col("query_type").isin(*ANSWERED_TYPES)))
+    SM.run_to_files(marks, f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out")

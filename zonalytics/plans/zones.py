@@ -7,7 +7,7 @@ the current table) and return the stored rows read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalytics.operators import buildings as B
@@ -15,7 +15,7 @@ from zonalytics.operators import zone_queries as Z
 from zonalytics.operators.membership import explode_memberships, with_zone_ids, zone_memberships
 from zonalytics.session import output_dir
 from zonalytics.sources.buildings import buildings_scan
-from zonalytics.sources.storage import write_snapshot
+from zonalytics.sources.storage import PartedTable, write_snapshot
 from zonalytics.sources.tables import read_table, table_path
 from zonalytics.sources.zones import read_zones, zone_catalog
 
@@ -125,3 +125,39 @@ def materialize_zoned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         zoned.repartition("zone_id", "_spread").drop("_spread"), output_dir(spark, "zoned_buildings"), partition_by=["zone_id"]
     )
     return spark.read.parquet(path).select("zone_id", "area", "confidence")
+
+
+def in_tile(tile: dict) -> Column:
+    """Whether a row lies in ``tile`` (lat_min, lat_max, lon_min, lon_max), without its upper edges."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return (lat >= tile["lat_min"]) & (lat < tile["lat_max"]) & (lon >= tile["lon_min"]) & (lon < tile["lon_max"])
+
+
+def refresh_tile(table: PartedTable, delivery: DataFrame, tile: dict, zones: DataFrame, conf: float = REPORT_CONF) -> DataFrame:
+    """Takes a new delivery of one map tile into the stored zone memberships.
+
+    ``delivery`` (latitude, longitude, area, confidence) replaces everything stored
+    from the tile.  Only zones that the tile meets are read and written; the old
+    version stays readable.  Returns members and density of every catalog zone
+    before and after.
+    """
+    before = table.folders()
+    met = zones.filter((F.col("lat_min") < tile["lat_max"]) & (F.col("lat_max") >= tile["lat_min"])
+                       & (F.col("lon_min") < tile["lon_max"]) & (F.col("lon_max") >= tile["lon_min"]))
+    touched = [r["zone_id"] for r in met.select("zone_id").collect()]
+    new = zone_memberships(delivery.filter(in_tile(tile)), zones)
+    stored = table.read(touched)
+    if stored is not None:
+        new = new.unionByName(stored.filter(~in_tile(tile)))
+    if touched:
+        table.replace(new, touched)
+
+    def state(folders: dict[str, str], name: str) -> DataFrame:
+        rows = table.read_folders(folders)
+        rows = new.limit(0) if rows is None else rows
+        members = rows.groupBy("zone_id").agg(F.count(F.lit(1)).alias(f"members_{name}"))
+        density = Z.q3_density(rows, zones, conf).withColumnRenamed("density", f"density_{name}")
+        return density.join(members, "zone_id", "left").fillna(0, [f"members_{name}"])
+
+    both = state(before, "before").join(state(table.folders(), "after"), "zone_id")
+    return both.select("zone_id", "members_before", "members_after", "density_before", "density_after")

@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PREFIX = "v"
 
@@ -79,3 +80,45 @@ def write_batch_snapshot(df: DataFrame, table_dir: str, batch_id: int) -> bool:
         return False
     df.write.mode("errorifexists").parquet(f"{prefix}-{uuid.uuid4().hex[:8]}")
     return True
+
+
+class PartedTable:
+    """A stored table in parts, of which a write replaces only those it names.
+
+    The rows of each value of the column ``part`` lie in a folder of their own.  A
+    version is a list of folders, one row per part, so a new version shares the
+    folders of all parts it does not replace.  It counts once its list is written:
+    until then, and if a write fails, readers see the version before.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: str):
+        self.spark, self.part = spark, part
+        self.data, self.versions = f"{path.rstrip('/')}/data", f"{path.rstrip('/')}/versions"
+
+    def folders(self) -> dict[str, str]:
+        """The folder of every part in the current version."""
+        latest = latest_snapshot(self.spark, self.versions)
+        return {r["part"]: r["folder"] for r in self.spark.read.parquet(latest).collect()} if latest else {}
+
+    def read(self, parts: list[str] | None = None) -> DataFrame | None:
+        """The current rows, of some parts only if given; None without any."""
+        return self.read_folders(self.folders(), parts)
+
+    def read_folders(self, folders: dict[str, str], parts: list[str] | None = None) -> DataFrame | None:
+        """As ``read``, of the version that ``folders`` lists."""
+        paths = [f for p, f in folders.items() if parts is None or p in parts]
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", self.data).parquet(*paths).drop("version").withColumn(self.part, F.col(self.part).cast("string"))
+
+    def replace(self, rows: DataFrame, parts: list[str] | None = None) -> None:
+        """Makes ``rows`` the whole content of ``parts``, or of the table without
+        these; parts without rows go."""
+        root = f"{self.data}/version={new_version_name()}"
+        rows.repartition(self.part).write.partitionBy(self.part).parquet(root)
+        fs, path = _fs(self.spark, root)
+        value = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+        written = [f.getPath() for f in fs.listStatus(path) if f.isDirectory()]
+        kept = {p: f for p, f in self.folders().items() if parts is not None and p not in parts}
+        new = kept | {value(f.getName().split("=", 1)[1]): f.toString() for f in written}
+        write_snapshot(self.spark.createDataFrame(list(new.items()), "part string, folder string").coalesce(1), self.versions)
