@@ -250,5 +250,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = MIN
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no item of ``benchmark`` was found.  Rows
     without a doc_id go only if such a row holds an item."""
-    found = find_contamination(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    name = "found_id"
+    while name in docs.columns:
+        name += "_"
+    found = find_contamination(docs, benchmark).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")

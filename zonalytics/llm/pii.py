@@ -24,12 +24,14 @@ from .spans import Span, Taken, find_spans
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A run that begins no match is passed over as a whole, as no later part of it
+# begins one either; else long runs would take time with their square.
+_EMAIL = re.compile(r"([A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+")
+_IP = re.compile(r"([0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+))|[0-9]+")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9])*")
-_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+")
+_ADDRESS = re.compile(r"([A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+)|[A-Za-z0-9._%+-]+")
 
 MIN_PROBABILITY = 0.9
 ROUNDS = 8
@@ -49,8 +51,8 @@ def pattern_spans(text: str) -> list[Span]:
     """Matches of the patterns that pass their checks, by kind, then start."""
     found: list[Span] = []
     if "@" in text:
-        found += [("email", *m.span(), False) for m in _EMAIL.finditer(text)]
-    found += [("ip", *m.span(), False) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [("email", *m.span(), False) for m in _EMAIL.finditer(text) if m[1]]
+    found += [("ip", *m.span(), False) for m in _IP.finditer(text) if m[1] and all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[1].split(".")))]
     found += [("card", *m.span(), False) for m in _CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     if "+" in text:
         found += [("phone", *m.span(), False) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
@@ -59,7 +61,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 def nodes(text: str) -> list[tuple[int, int]]:
     """Spans of numbers and addresses, in order."""
-    found = [m.span() for m in _ADDRESS.finditer(text)] if "@" in text else []
+    found = [m.span() for m in _ADDRESS.finditer(text) if m[1]] if "@" in text else []
     addresses = Taken(found)
     found += [m.span() for m in _NUMBER.finditer(text) if not addresses.overlaps(*m.span())]
     return sorted(found)

@@ -2,8 +2,9 @@
 
 A worker takes the texts of an Arrow batch in blocks of a few megabytes, so
 its memory does not depend on the batch; one text longer than a block makes a
-block of its own.  Every substring hash comes from one prefix array: a
-polynomial hash modulo 2^64 over random byte values.
+block of its own.  Hashes of short substrings come from one prefix array: a
+polynomial hash modulo 2^64 over random byte values.  Some longer strings would
+share such a hash whatever the values, so these are hashed on their own.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2 << 20
+#: Strings of up to 1,023 bytes are safe from the polynomial's known collisions.
+LONG = 512
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -94,13 +98,18 @@ class Hashes:
     """Hashes of any substring of ``data`` in constant time each."""
 
     def __init__(self, data: np.ndarray, lower: bool = False, seed: int = 0):
+        self.data, self.lower, self.key = data, lower, seed.to_bytes(8)
         self.prefix = np.zeros(len(data) + 1, U64)
         np.multiply(byte_values(lower, seed)[data], powers(len(data)), out=self.prefix[1:])
         np.add.accumulate(self.prefix, out=self.prefix)
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         raw = (self.prefix[end] - self.prefix[start]) * powers(len(self.prefix), _INVERSE)[start]
-        return mix(raw + (end - start).astype(U64))
+        found = mix(raw + (end - start).astype(U64))
+        for i in np.flatnonzero(end - start > LONG):
+            text = self.data[start[i] : end[i]].tobytes()
+            found[i] = int.from_bytes(blake2b(text.lower() if self.lower else text, digest_size=8, key=self.key).digest())
+        return found
 
     def windows(self, length: int) -> np.ndarray:
         """The hash of every substring of ``length`` bytes, by its start."""
