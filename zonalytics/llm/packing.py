@@ -28,7 +28,7 @@ WINDOW = 2048
 END = 1
 SHARD_DOCUMENTS = 4_000
 #: Words whose tokens a worker remembers.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 700_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"
 K1, B = 1.2, 0.75
 
@@ -145,6 +145,14 @@ class ShardIndex:
         return np.bincount(self.text[at], self.impact[at], self.count) + self.rows[row[row >= 0]].sum(axis=0)
 
 
+def ranked(scores: np.ndarray, first: int = 32) -> Iterator[int]:
+    """Texts by falling score, equal ones in order.  Few are looked at as a rule,
+    so the rest is sorted only when asked for."""
+    least = np.partition(scores, -first)[-first] if len(scores) > first else -np.inf
+    for part in (np.flatnonzero(scores >= least), np.flatnonzero(scores < least)):
+        yield from part[np.argsort(-scores[part], kind="stable")].tolist()
+
+
 def fill_windows(texts: list[np.ndarray], rarity: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences as lists of (text, start, end) that use every token once; all
     but the last are full."""
@@ -152,7 +160,7 @@ def fill_windows(texts: list[np.ndarray], rarity: np.ndarray, window: int) -> It
     start, size = np.zeros(len(texts), np.int64), np.array([len(t) for t in texts])
     for seed in range(len(texts)):
         while start[seed] < size[seed]:
-            room, sequence, order, at = window, [], None, 0
+            room, sequence, order = window, [], None
             text = seed
             while text is not None and room:
                 end = min(size[text], start[text] + room)
@@ -160,13 +168,8 @@ def fill_windows(texts: list[np.ndarray], rarity: np.ndarray, window: int) -> It
                 room -= int(end - start[text])
                 start[text] = end
                 if room and order is None:
-                    order = np.argsort(-index.scores(texts[seed]), kind="stable")
-                text = None
-                while room and at < len(order):
-                    if start[order[at]] < size[order[at]]:
-                        text = int(order[at])
-                        break
-                    at += 1
+                    order = ranked(index.scores(texts[seed]))
+                text = next((t for t in order if start[t] < size[t]), None) if room else None
             yield sequence
 
 
