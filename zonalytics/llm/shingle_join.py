@@ -2,10 +2,9 @@
 
 Two documents link when they share at least three quarters of all shingles
 they have together.  Each set is summed up by a sketch, 32 bits of each of its 64
-smallest hashes.
-Linked sets share at least 26 of them but for one pair in a billion, so both
-hold a common hash among the sketch's rarest 39; documents meet in blocks by
-these.  A hash frequent because of a shared passage thus makes no block unless
+smallest hashes.  Linked sets share at least 26 of them but for one pair in a
+billion, so both hold a common hash among the sketch's rarest 39; documents meet
+in blocks by these.  A hash frequent because of a shared passage thus makes no block unless
 the passage fills much of the document.
 
 Equal sets are one from the start.  Each other one is first compared with the
@@ -18,9 +17,9 @@ their members may overlap enough.
 Pairs of members are then tested on parities, one bit for each class of hashes:
 whether the set has an odd number of them.  Two sets differ in at least as many
 hashes as parities, so a link never fails the test, and few others pass.  The
-first search gives each member's closest partner only.  What comes out is checked
-on the full sets, and a second search takes every pair between the groups found
-by then, which leaves few.
+first two searches give each member's closest partner only, the second between
+the groups found by then; the last takes every pair between groups, which leaves
+few.  What comes out is checked on the full sets.
 """
 
 from __future__ import annotations
@@ -227,8 +226,19 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.select(["a", "b"]).filter(pa.array(may_link(distance, batch.column(2).to_numpy(), batch.column(3).to_numpy())))
 
 
+def _only(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``table`` without the rows that ``rows`` lacks.  These are stored first:
+    Spark then knows when they are few, and spares ``table`` a shuffle."""
+    return table.join(cut_lineage(rows.distinct(), "wanted_rows"), "row", "left_semi")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("row"))
+
+
 def _likely(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The pairs (a, b) that may link by their parities."""
+    distinct = _only(distinct, _ends(pairs))
     side = lambda name: distinct.select(F.col("row").alias(name), F.col("n").alias(f"n_{name}"), F.col("parities").alias(f"of_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     return map_texts(both.select("a", "b", "n_a", "n_b", "of_a", "of_b"), _likely_pairs, "a long, b long")
@@ -266,8 +276,9 @@ def _candidates(block: DataFrame, groups: DataFrame, distinct: DataFrame, closes
     placed = grouped.join(once, "token").withColumn("parts", F.ceil(F.col("size") / PART).cast("int")).withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
     spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     searched = spread.select("token", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "row", "component")
+    searched = cut_lineage(searched, "searched_blocks")
     place = ["token", "low", "high"]
-    ordered = searched.join(distinct.select("row", "n", "sketch", "parities"), "row").repartition(*place).sortWithinPartitions(*place)
+    ordered = searched.join(_only(distinct, searched.select("row")), "row").repartition(*place).sortWithinPartitions(*place)
     return cut_lineage(map_texts(ordered, _search(closest_only), "a long, b long").distinct(), "candidates")
 
 
@@ -290,18 +301,21 @@ def link_similar(docs: DataFrame) -> DataFrame:
     pivots = block.groupBy("token").agg(F.max_by("row", F.struct("typical", "row")).alias("pivot"))
     met = block.join(pivots, "token").filter("row != pivot").groupBy("row", "pivot", "blocks").count()
     # Near copies meet in most of their blocks; the searches find the others.
-    best = met.filter("2 * count >= blocks").groupBy("row").agg(F.max(F.struct("count", "pivot")).alias("best")).select(F.col("row").alias("a"), F.col("best.pivot").alias("b"))
+    best = met.filter("2 * count >= blocks").groupBy("row").agg(F.max(F.struct("count", "pivot")).alias("best"))
+    best = cut_lineage(best.select(F.col("row").alias("a"), F.col("best.pivot").alias("b")), "first_pairs")
     near = cut_lineage(_likely(best, distinct), "near_pivots")
     pairs = near.unionByName(_candidates(block, near.select(F.col("a").alias("row"), F.col("b").alias("component")), distinct, closest_only=True))
 
-    # Only sets in some pair are needed in full, here and in the second search.
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    sets = cut_lineage(map_texts(texts.select("row", "text").join(needed, "row").dropDuplicates(["row"]), _full_sets, "row long, shingles array<long>"), "shingle_sets")
+    # Only sets in some pair are needed in full, here and in the later searches.
+    needed = _only(texts.select("row", "text"), _ends(pairs)).dropDuplicates(["row"])
+    sets = cut_lineage(map_texts(needed, _full_sets, "row long, shingles array<long>"), "shingle_sets")
     links = cut_lineage(_linked(pairs, sets), "links")
-    groups = connected_components(links).withColumnRenamed("id", "row")
-    more = _linked(_candidates(block, groups, distinct, closest_only=False), sets)
-    known = groups.select(F.col("row").alias("a"), F.col("component").alias("b"))
-    whole_groups = connected_components(known.unionByName(more)).withColumnRenamed("id", "first")
+    groups = connected_components(links)
+    # Once more by closest partners, as groups that link do so by many pairs.
+    for closest_only in (True, False):
+        more = cut_lineage(_linked(_candidates(block, groups.withColumnRenamed("id", "row"), distinct, closest_only), sets), "links")
+        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
+    whole_groups = groups.withColumnRenamed("id", "first")
     found = members.join(whole_groups, "first", "left").select("row", F.coalesce("component", "first").alias("component"))
 
     whole = sketches.select("doc", "row", "n").join(found, "row", "left").withColumn("component", F.coalesce("component", "row"))
