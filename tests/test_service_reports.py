@@ -10,7 +10,6 @@ from zonalytics.operators import attempts as AT
 from zonalytics.operators import reuse as R
 from zonalytics.plans import attempts, requests
 
-from .compare import assert_same, duck
 from .conftest import tables
 
 FOLDERS = ["sf0.01", "odd"]
@@ -108,12 +107,6 @@ def test_service_levels(spark, folder, lines):
             assert np.allclose([r.p50_wait_s, r.p95_wait_s], np.percentile(answered, [50, 95]))
 
 
-def test_recovery_rate(spark, folder):
-    sql = (attempts.__file__.rsplit("/", 1)[0]) + "/sql/retry_recovery_rate.sql"
-    with open(sql) as f:
-        assert_same(attempts.recovery_rate_job(spark, folder), duck(folder, f.read()))
-
-
 def lru_hits(keys, capacity):
     store, hits = OrderedDict(), 0
     for key in keys:

@@ -10,9 +10,10 @@ Two strategies give the same arrays:
 * a small catalog (size checked) is inlined as literal box predicates: no
   join, no shuffle, one pass over the buildings, and the catalog's outer
   envelope can be pushed down to the Parquet scan;
-* a large catalog is cut into grid cells; buildings equi-join the cell table
-  on their one cell and are tested exactly against that cell's candidates, so
-  the cost is linear in buildings, not buildings x zones.
+* a large catalog is cut into grid cells about as large as each zone; buildings
+  equi-join the cells of each size on their one cell and are tested exactly
+  against its candidates, so the cost is linear in buildings, not buildings x
+  zones.
 """
 
 from __future__ import annotations
