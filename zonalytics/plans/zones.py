@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from zonalytics.operators import buildings as B
 from zonalytics.operators import zone_queries as Z
+from zonalytics.operators import settlements
 from zonalytics.operators.membership import explode_memberships, with_zone_ids, zone_memberships
 from zonalytics.session import output_dir
 from zonalytics.sources.buildings import buildings_scan
@@ -78,6 +79,12 @@ def coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.zone_coverage(buildings_scan(spark, table_path(tables_dir, "buildings")), catalog(spark, tables_dir))
 
 
+def settlement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of close buildings and how much of each the zones cover, to find
+    built-up places that need a zone."""
+    return settlements.settlement_coverage(read_table(spark, tables_dir, "buildings"), catalog(spark, tables_dir))
+
+
 def duplicate_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.duplicate_rows(read_table(spark, tables_dir, "buildings"))
 
