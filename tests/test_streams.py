@@ -202,3 +202,17 @@ def test_reuse_over_several_batches_keeps_only_live_keys(spark):
     misses = {("a", 0), ("a", 60), ("a", 130), ("a", 300), ("b", 5), ("b", 65), ("b", 500)}
     assert got == {(k, t): "miss" if (k, t) in misses else "hit" for t, k in rows}
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
+def test_request_source_resumes_and_takes_in_retries(spark, tmp_path):
+    from zonalytics.operators.attempts import RETRY_TOPIC
+    from zonalytics.plans.streams import request_source_job
+
+    log = spark.createDataFrame([(0, i, T0, f"broken {i}") for i in range(4)], SCHEMA)
+    log.toPandas().to_parquet(f"{tmp_path}/request_log.parquet", coerce_timestamps="us")
+    where = {"run_dir": f"{tmp_path}/run", "retry_root": f"{tmp_path}/topics"}
+    offsets = lambda: sorted(r.kafka_offset for r in request_source_job(spark, str(tmp_path), **where).collect())
+    assert offsets() == [0, 1, 2, 3]
+    retries = spark.createDataFrame([(1, 9, T0, "again", RETRY_TOPIC)], SCHEMA + ", topic string")
+    topics.publish(retries, where["retry_root"], 0, [RETRY_TOPIC])
+    assert offsets() == [0, 1, 2, 3, 9] and offsets() == [0, 1, 2, 3, 9]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from zonalytics.functions.numeric import histogram_bucket, histogram_edge
 from zonalytics.operators.buildings import passes_confidence
+from zonalytics.session import cut_lineage
 from zonalytics.sources.zones import UNKNOWN_ZONE_AREA
 
 DISTRIBUTION_TYPE = "array<struct<bucket:int,min:double,max:double,count:bigint>>"
@@ -143,20 +144,21 @@ def histogram_rows(profile: DataFrame, wanted: DataFrame) -> DataFrame:
     no part.
     """
     wanted = wanted.select("zone_id", F.col("bins").cast("int").alias("bins")).filter(F.col("bins") >= 1).distinct()
-    occupied = profile.groupBy("zone_id").agg(F.sum("members").alias("_m")).filter(F.col("_m") > 0).select("zone_id")
+    # Members without a usable confidence keep a null bucket: their zone is not empty.
     counts = (
         profile.join(wanted, "zone_id")
         .withColumn("bucket", histogram_bucket(F.col("confidence"), F.col("bins")))
-        .filter(F.col("bucket").isNotNull())
         .groupBy("zone_id", "bins", "bucket")
         .agg(F.sum("members").alias("count"))
     )
-    buckets = wanted.join(occupied, "zone_id").withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
-    return buckets.join(counts, ["zone_id", "bins", "bucket"], "left").select(
+    filled = F.when(F.col("bucket").isNotNull(), F.struct(F.col("bucket").cast("int").alias("bucket"), "count"))
+    found = counts.groupBy("zone_id", "bins").agg(F.map_from_entries(F.collect_list(filled)).alias("found"))
+    buckets = found.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
+    return buckets.select(
         "zone_id", "bins", "bucket",
         histogram_edge(F.col("bucket"), F.col("bins")).alias("min"),
         histogram_edge(F.col("bucket") + 1, F.col("bins")).alias("max"),
-        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce(F.try_element_at("found", "bucket"), F.lit(0)).cast("bigint").alias("count"),
     )
 
 
@@ -200,14 +202,16 @@ def q4_density_compare(members: DataFrame, zones: DataFrame, pairs: DataFrame) -
         pairs.select(F.col("zone_a").alias("zone_id"), F.col("conf").alias("threshold"))
         .unionByName(pairs.select(F.col("zone_b").alias("zone_id"), F.col("conf").alias("threshold")))
     )
-    stats = zone_stats_at_thresholds(confidence_profile(members), zones, thresholds)
+    # Stored, as the running sums read the profile twice.
+    profile = cut_lineage(confidence_profile(members), "confidence_profile")
+    stats = zone_stats_at_thresholds(profile, zones, thresholds)
     out = density_compare(stats.select("zone_id", "threshold", "density"), pairs.withColumnRenamed("conf", "threshold"))
     return out.select("zone_a", "zone_b", F.col("threshold").alias("conf"), "density_a", "density_b", "winner")
 
 
 def zone_report(members: DataFrame, zones: DataFrame, conf: float = 0.0, bins: int = 5) -> DataFrame:
     """Q1, Q2, Q3 and the Q5 list for every catalog zone, from one profile."""
-    profile = confidence_profile(members)
+    profile = cut_lineage(confidence_profile(members), "confidence_profile")
     thresholds = zones.select("zone_id", F.lit(float(conf)).alias("threshold"))
     stats = zone_stats_at_thresholds(profile, zones, thresholds).drop("threshold")
     hist = histogram_lists(profile, zones.select("zone_id", F.lit(int(bins)).alias("bins"))).drop("bins")

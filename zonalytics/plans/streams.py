@@ -24,11 +24,16 @@ def _table_topic(tables_dir: str, name: str) -> tuple[str, str]:
     return tables_dir.rstrip("/"), f"{name}.parquet"
 
 
-def request_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of the request topic and the (initially empty) retry
-    topic, exactly once, read from the earliest offset."""
-    run = new_run_dir(spark, "request_source")
-    stream = SR.request_stream(spark, _table_topic(tables_dir, "request_log"), retry_root=f"{run}/retries")
+def request_source_job(spark: SparkSession, tables_dir: str, run_dir: str | None = None, retry_root: str | None = None) -> DataFrame:
+    """Every record of the request topic and the retry topic, exactly once, read
+    from the earliest offset.
+
+    A job started again with the same ``run_dir`` resumes from its checkpoint.
+    ``retry_root`` is where the request consumer publishes (its ``topics_root``);
+    without one there are no retries.
+    """
+    run = run_dir or new_run_dir(spark, "request_source")
+    stream = SR.request_stream(spark, _table_topic(tables_dir, "request_log"), retry_root=retry_root or f"{run}/retries")
     SM.run_to_files(stream, f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
