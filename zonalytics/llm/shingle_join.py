@@ -31,8 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import cut_lineage
-from .components import connected_components
 from .text import NO_ID, U64, Block, Hashes, blocks, doc_key, key_groups, map_texts, mix, words
 
 SHINGLE = 5
