@@ -15,13 +15,17 @@ from zonalytics.functions.events import decode_metrics
 from zonalytics.operators import attempts as AT
 from zonalytics.session import new_run_dir
 from zonalytics.sources import topics
-from zonalytics.sources.tables import read_log, read_table
+from zonalytics.sources.storage import is_folder
+from zonalytics.sources.tables import read_log, read_table, table_path
 from zonalytics.streaming import metrics as SM
 from zonalytics.streaming import requests as SR
 
 
-def _table_topic(tables_dir: str, name: str) -> tuple[str, str]:
-    return tables_dir.rstrip("/"), f"{name}.parquet"
+def _table_topic(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds the files of a table, which is one file or a folder of
+    them: a folder and, if it holds other tables too, the file's name."""
+    path = table_path(tables_dir, name)
+    return (path, None) if is_folder(spark, path) else (tables_dir.rstrip("/"), f"{name}.parquet")
 
 
 def request_source_job(spark: SparkSession, tables_dir: str, run_dir: str | None = None, retry_root: str | None = None) -> DataFrame:
@@ -33,7 +37,7 @@ def request_source_job(spark: SparkSession, tables_dir: str, run_dir: str | None
     without one there are no retries.
     """
     run = run_dir or new_run_dir(spark, "request_source")
-    stream = SR.request_stream(spark, _table_topic(tables_dir, "request_log"), retry_root=retry_root or f"{run}/retries")
+    stream = SR.request_stream(spark, _table_topic(spark, tables_dir, "request_log"), retry_root=retry_root or f"{run}/retries")
     SM.run_to_files(stream, f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
@@ -42,7 +46,7 @@ def request_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request stream without redelivered copies, state bounded by a
     10-minute watermark on broker time."""
     run = new_run_dir(spark, "request_dedup")
-    stream = SR.request_stream(spark, _table_topic(tables_dir, "request_log"))
+    stream = SR.request_stream(spark, _table_topic(spark, tables_dir, "request_log"))
     dedup = SR.FirstCopies(spark, run)
     SR.run_dedup(stream, dedup, f"{run}/checkpoint")
     return dedup.read()
@@ -52,7 +56,7 @@ def running_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both stages' counters over the counter stream since its start."""
     run = new_run_dir(spark, "running_totals")
     table = SR.TotalsTable(f"{run}/totals")
-    folder, glob = _table_topic(tables_dir, "counter_log")
+    folder, glob = _table_topic(spark, tables_dir, "counter_log")
     SR.run_totals(SR.counter_stream(spark, folder, glob), table, f"{run}/checkpoint")
     return table.read(spark)
 
@@ -85,7 +89,7 @@ def answer_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     run = new_run_dir(spark, "consumer")
     consumer = RequestConsumer(spark, members(spark, tables_dir), catalog(spark, tables_dir), run)
-    run_consumer(spark, consumer, _table_topic(tables_dir, "request_log"), f"{run}/checkpoint")
+    run_consumer(spark, consumer, _table_topic(spark, tables_dir, "request_log"), f"{run}/checkpoint")
     return consumer.answers()
 
 
@@ -129,7 +133,7 @@ def live_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "service")
     consumer = RequestConsumer(spark, members(spark, tables_dir), catalog(spark, tables_dir), f"{run}/consumer")
     metrics = ServiceMetrics(spark, f"{run}/metrics")
-    stop_when_drained(start_service(spark, consumer, metrics, _table_topic(tables_dir, "request_log"), f"{run}/checkpoint"))
+    stop_when_drained(start_service(spark, consumer, metrics, _table_topic(spark, tables_dir, "request_log"), f"{run}/checkpoint"))
     return metrics.index.read(spark)
 
 
@@ -140,7 +144,7 @@ def reuse_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from zonalytics.streaming.reuse import reuse_stream
 
     run = new_run_dir(spark, "reuse_stream")
-    requests = prepared_requests(SR.request_stream(spark, _table_topic(tables_dir, "request_log")))
+    requests = prepared_requests(SR.request_stream(spark, _table_topic(spark, tables_dir, "request_log")))
     marks = reuse_stream(requests.filter(F.col("valid") & F.col("query_type").isin(*ANSWERED_TYPES)))
     SM.run_to_files(marks, f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
