@@ -24,3 +24,11 @@ def folder(spark, tmp_path_factory):
 
 def test_request_source_reads_every_file(spark, folder):
     assert sorted(r.kafka_offset for r in streams.request_source_job(spark, folder).collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_consumer_answers_requests_of_every_file(spark, folder):
+    from zonalytics.sources.zones import read_zones
+
+    spark.createDataFrame(ROWS, BUILDINGS).write.mode("overwrite").parquet(f"{folder}/buildings.parquet")
+    read_zones(spark).write.mode("overwrite").parquet(f"{folder}/zones.parquet")
+    assert {(r.kafka_offset, r.outcome) for r in streams.answer_stream_job(spark, folder).collect()} == {(i, "answered") for i in range(6)}
