@@ -32,3 +32,7 @@ def test_consumer_answers_requests_of_every_file(spark, folder):
     spark.createDataFrame(ROWS, BUILDINGS).write.mode("overwrite").parquet(f"{folder}/buildings.parquet")
     read_zones(spark).write.mode("overwrite").parquet(f"{folder}/zones.parquet")
     assert {(r.kafka_offset, r.outcome) for r in streams.answer_stream_job(spark, folder).collect()} == {(i, "answered") for i in range(6)}
+
+
+def test_dedup_reads_every_file(spark, folder):
+    assert sorted(r.request_id for r in streams.request_dedup_job(spark, folder).collect()) == [f"r{i}" for i in range(6)]
