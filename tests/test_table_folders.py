@@ -36,3 +36,12 @@ def test_consumer_answers_requests_of_every_file(spark, folder):
 
 def test_dedup_reads_every_file(spark, folder):
     assert sorted(r.request_id for r in streams.request_dedup_job(spark, folder).collect()) == [f"r{i}" for i in range(6)]
+
+
+def test_service_counts_requests_of_every_file(spark, folder):
+    from zonalytics.sources.zones import read_zones
+
+    spark.createDataFrame(ROWS, BUILDINGS).write.mode("overwrite").parquet(f"{folder}/buildings.parquet")
+    read_zones(spark).write.mode("overwrite").parquet(f"{folder}/zones.parquet")
+    # The last two minutes are still open.
+    assert {r.window_start.minute: r.throughput for r in streams.live_metrics_job(spark, folder).collect()} == {0: 1, 1: 1, 2: 1, 3: 1}
