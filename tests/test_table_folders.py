@@ -45,3 +45,10 @@ def test_service_counts_requests_of_every_file(spark, folder):
     read_zones(spark).write.mode("overwrite").parquet(f"{folder}/zones.parquet")
     # The last two minutes are still open.
     assert {r.window_start.minute: r.throughput for r in streams.live_metrics_job(spark, folder).collect()} == {0: 1, 1: 1, 2: 1, 3: 1}
+
+
+def test_totals_count_posts_of_every_file(spark, folder):
+    posts = [(T0, "consumer", '{"evento": "hit", "latencia": 0.5}')]
+    for _ in range(2):
+        spark.createDataFrame(posts, "received_at timestamp, sender string, body string").write.mode("append").parquet(f"{folder}/counter_log.parquet")
+    assert streams.running_totals_job(spark, folder).first()["hits"] == 2
