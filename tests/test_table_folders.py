@@ -52,3 +52,7 @@ def test_totals_count_posts_of_every_file(spark, folder):
     for _ in range(2):
         spark.createDataFrame(posts, "received_at timestamp, sender string, body string").write.mode("append").parquet(f"{folder}/counter_log.parquet")
     assert streams.running_totals_job(spark, folder).first()["hits"] == 2
+
+
+def test_reuse_stream_reads_every_file(spark, folder):
+    assert {(r.kafka_offset, r.cache_status) for r in streams.reuse_stream_job(spark, folder).collect()} == {(i, "miss") for i in range(6)}
