@@ -2,7 +2,10 @@
 
 import datetime as dt
 import random
+import weakref
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +97,24 @@ def test_one_key_rewrites_one_bucket(spark, tmp_path):
     table.upsert(results(("k1", 3, "late")))
     changed = {p for p, f in table.table.folders().items() if before[p] != f}
     assert len(changed) == 1 and {r.request_key: r.answer for r in table.read().collect()} == {f"k{i}": "new" if i == 1 else "old" for i in range(40)}
+
+
+def test_a_task_keeps_no_rows_of_a_large_group():
+    alive, most = [], 0
+
+    def batches():
+        nonlocal most
+        for i in range(40):
+            at = BASE + np.arange(i * 1000, i * 1000 + 1000) * 20_000
+            pdf = pd.DataFrame({"request_key": "k", "_chunk": BASE // 900_000_000, "_t": at, "request_id": "r", "kafka_partition": 0,
+                                "kafka_offset": at, "_entry60000000": np.nan})
+            alive.append(weakref.ref(pdf))
+            most = max(most, sum(ref() is not None for ref in alive))
+            yield pdf
+            del pdf
+
+    for step in (R._candidates_fn, R._mark_fn):
+        alive.clear()
+        for _ in step([60_000_000], 900_000_000)(batches()):
+            pass
+    assert most <= 3

@@ -18,8 +18,8 @@ running in one task, each key's timeline is cut into fixed time chunks:
 
 Steps 1 and 3 group the same shuffled rows (the exchange is reused through a
 cogroup); step 2 sees only the candidate rows that differ in where they lead.
-A task holds a bounded number of rows, whole groups at a time.  Chains inside a
-chunk are walked vectorised; a chain has at most chunk / ttl + 1 misses.
+A task holds one batch of rows and what its last group needs to go on in the
+next, however large a group is.  Chains inside a chunk are walked vectorised; a chain has at most chunk / ttl + 1 misses.
 """
 
 from __future__ import annotations
@@ -44,9 +44,9 @@ _ORDER = ["_t", "request_id", "kafka_partition", "kafka_offset"]
 # a chunk plus the longest ttl must stay below _SPAN microseconds (about 12 days).
 _SPAN = 1 << 40
 _NONE = np.iinfo(np.int64).min
-# Rows a task takes at once, but for a larger group; this also keeps group
+# Candidates a task folds at once, but for a chunk with more; this also keeps group
 # numbers far below 2^23, where group * _SPAN would leave 64 bits.
-_ROWS = 200_000
+_ROWS = 20_000
 
 
 def cacheable(prepared: DataFrame) -> DataFrame:
@@ -139,26 +139,48 @@ def _walk_to_end(nxt: np.ndarray, cur: np.ndarray, end: np.ndarray) -> np.ndarra
 def _candidates_fn(ttls: list[int], chunk: int):
     """Step 1: per group, each possible first miss and the chunk's last miss
     after it.  Of neighbours that lead to the same last miss the latest stays,
-    which is enough to look the last miss up from any expiry."""
+    which is enough to look the last miss up from any expiry.  A group may go on
+    in the next batch; its chains then go on from their last misses so far."""
     cols = ["request_key", "_chunk", "_ttl", "_cand", "_exit"]
 
     def fn(batches):
-        for pdf in _whole_groups(batches, ["request_key", "_chunk"]):
+        none = np.zeros(0, dtype=np.int64)
+        group, latest, chains = None, 0, dict.fromkeys(ttls, (none, none))
+        for pdf in batches:
+            if not len(pdf):
+                continue
             tl = _Timeline(pdf, chunk)
             keys = tl.pdf["request_key"].to_numpy()[tl.starts]
             chunks = tl.pdf["_chunk"].to_numpy(dtype=np.int64)[tl.starts]
+            goes_on = group == (keys[0], chunks[0])
             for ttl in ttls:
+                cand, ends = chains[ttl]
+                if group and not goes_on:
+                    yield pd.DataFrame({"request_key": group[0], "_chunk": group[1], "_ttl": ttl, "_cand": cand, "_exit": ends}, columns=cols)
+                    cand, ends = none, none
                 nxt = tl.next_miss(ttl)
+                step = np.searchsorted(tl.axis, ends + ttl - tl.base[0], side="left")
+                move = step < tl.ends[0]
+                ends[move] = tl.t[_walk_to_end(nxt, step[move], tl.ends[0])]
                 # Earlier misses expire before chunk start + ttl, so the first miss
                 # of the chunk is at most the first row at or after that point.
                 last_cand = np.minimum(tl.first_at_or_after(np.full(len(tl.starts), ttl)), tl.ends - 1)
-                cand = _ranges(tl.starts, last_cand + 1)
-                g = tl.gid[cand]
-                ends = _walk_to_end(nxt, cand.copy(), tl.ends[g])
+                if goes_on and latest >= tl.base[0] + ttl:
+                    last_cand[0] = -1
+                new = _ranges(tl.starts, last_cand + 1)
+                g = np.r_[np.zeros(len(cand), dtype=np.int64), tl.gid[new]]
+                cand = np.r_[cand, tl.t[new]]
+                ends = np.r_[ends, tl.t[_walk_to_end(nxt, new, tl.ends[tl.gid[new]])]]
                 last = np.r_[(ends[1:] != ends[:-1]) | (g[1:] != g[:-1]), True]
                 g, cand, ends = g[last], cand[last], ends[last]
-                yield pd.DataFrame({"request_key": keys[g], "_chunk": chunks[g], "_ttl": ttl,
-                                    "_cand": tl.t[cand], "_exit": tl.t[ends]}, columns=cols)
+                done = int(np.searchsorted(g, len(keys) - 1))
+                chains[ttl] = cand[done:].copy(), ends[done:].copy()
+                yield pd.DataFrame({"request_key": keys[g[:done]], "_chunk": chunks[g[:done]], "_ttl": ttl,
+                                    "_cand": cand[:done], "_exit": ends[:done]}, columns=cols)
+            group, latest = (keys[-1], chunks[-1]), tl.t[-1]
+        if group:
+            for ttl, (cand, ends) in chains.items():
+                yield pd.DataFrame({"request_key": group[0], "_chunk": group[1], "_ttl": ttl, "_cand": cand, "_exit": ends}, columns=cols)
     return fn
 
 
@@ -167,7 +189,9 @@ def _fold_fn(chunk: int):
     cols = ["request_key", "_ttl", "_chunk", "_entry"]
 
     def fn(batches):
-        for pdf in _whole_groups(batches, ["request_key", "_ttl"]):
+        group, expiry = None, -np.inf
+        for pdf in _whole_groups(batches, ["request_key", "_ttl", "_chunk"]):
+            keys = pdf["request_key"].to_numpy()
             grp = _group_codes(pdf, ["request_key", "_ttl"])
             seg = _group_codes(pdf, ["request_key", "_ttl", "_chunk"])
             s_start, s_end = _segments(seg)
@@ -180,6 +204,8 @@ def _fold_fn(chunk: int):
             exit_ = pdf["_exit"].to_numpy(dtype=np.int64)
             axis = seg * _SPAN + (cand - chunk_no[seg] * chunk)
             entry = np.full(len(g_start), -np.inf)
+            if group == (keys[0], ttl[0]):
+                entry[0] = expiry
             entry_in = np.full(len(s_start), -np.inf)
             for r in range(int(s_rank.max()) + 1 if len(s_rank) else 0):
                 s = np.flatnonzero(s_rank == r)
@@ -190,21 +216,29 @@ def _fold_fn(chunk: int):
                 pos = np.searchsorted(axis, s * _SPAN + rel, side="left")
                 found = pos < s_end[s]
                 entry[g[found]] = (exit_[pos[found]] + ttl[s[found]]).astype(float)
-            yield pd.DataFrame({"request_key": pdf["request_key"].to_numpy()[s_start], "_ttl": ttl,
-                                "_chunk": chunk_no, "_entry": entry_in}, columns=cols)
+            group, expiry = (keys[-1], ttl[-1]), entry[-1]
+            yield pd.DataFrame({"request_key": keys[s_start], "_ttl": ttl, "_chunk": chunk_no, "_entry": entry_in}, columns=cols)
     return fn
 
 
 def _mark_fn(ttls: list[int], chunk: int):
-    """Step 3: mark the misses of each group from the expiry it starts with."""
+    """Step 3: mark the misses of each group from the expiry it starts with, or
+    from where the batch before left it."""
     cols = ["request_key", "request_id", "kafka_partition", "kafka_offset", "_t", "_ttl", "_miss", "_last"]
 
     def fn(batches):
-        for pdf in _whole_groups(batches, ["request_key", "_chunk"]):
+        group, expiry = None, {}
+        for pdf in batches:
+            if not len(pdf):
+                continue
             tl = _Timeline(pdf, chunk)
             n = len(tl.t)
+            names = tl.pdf["request_key"].to_numpy()
+            goes_on = group == (names[0], tl.base[0])
             for ttl in ttls:
                 entry = tl.pdf[f"_entry{ttl}"].to_numpy(dtype=float)[tl.starts]
+                if goes_on:
+                    entry[0] = expiry[ttl]
                 finite = np.isfinite(entry)
                 rel = np.clip(np.where(finite, entry - tl.base, 0.0), 0, _SPAN - 1).astype(np.int64)
                 nxt = tl.next_miss(ttl)
@@ -217,15 +251,17 @@ def _mark_fn(ttls: list[int], chunk: int):
                     cur = nxt[cur]
                     keep = cur < end
                     cur, end = cur[keep], end[keep]
-                run = np.maximum.accumulate(np.where(miss, np.arange(n), -1)) if n else np.zeros(0, dtype=np.int64)
+                run = np.maximum.accumulate(np.where(miss, np.arange(n), -1))
                 inside = run >= tl.starts[tl.gid]
                 carried = np.where(finite, np.where(finite, entry, 0) - ttl, _NONE).astype(np.int64)[tl.gid]
                 last = np.where(inside, tl.t[np.maximum(run, 0)], carried)
+                expiry[ttl] = last[-1] + ttl
                 yield pd.DataFrame({
                     "request_key": tl.pdf["request_key"], "request_id": tl.pdf["request_id"],
                     "kafka_partition": tl.pdf["kafka_partition"], "kafka_offset": tl.pdf["kafka_offset"],
                     "_t": tl.t, "_ttl": ttl, "_miss": miss, "_last": last,
                 }, columns=cols)
+            group = names[-1], tl.base[-1]
     return fn
 
 
