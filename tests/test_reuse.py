@@ -118,3 +118,14 @@ def test_a_task_keeps_no_rows_of_a_large_group():
         for _ in step([60_000_000], 900_000_000)(batches()):
             pass
     assert most <= 3
+
+
+@pytest.mark.parametrize("rows", [50, 10_000])
+def test_groups_go_on_in_the_next_batch(spark, requests, rows):
+    from zonalytics.session import session_conf
+
+    made, df = requests
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows)}):
+        marks = reuse_marks(df, [10, 300], 900).collect()
+    got = {(r["kafka_partition"], r["kafka_offset"], r["ttl_s"]): r["cache_status"] for r in marks}
+    assert got == {(*at, ttl): status for ttl in (10, 300) for at, (status, _) in replay(made, ttl * 1_000_000).items()}
