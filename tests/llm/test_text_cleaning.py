@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from zonalytics.llm import line_dedup, quality_rules, repeats, shingle_join
@@ -147,6 +148,15 @@ def test_parities_never_differ_more_than_the_sets():
     assert all(0 < d <= len(np.setxor1d(sets[i], sets[j])) for d, i, j in zip(found, a, b, strict=True))
 
 
+@pytest.mark.parametrize("closest_only", [True, False])
+def test_pair_with_many_common_tokens_comes_from_one_group(closest_only):
+    sets = [np.arange(i, 100 + i, dtype=np.uint64) for i in range(2)]
+    rows = [{"token": t, "low": 0, "high": 0, "part": 0, "row": i, "component": i, "n": 100, "sketch": s[:64].tolist(),
+             "parities": shingle_join.parities(s).tobytes(), "tokens": [5, 7, 9]} for t in (5, 7, 9) for i, s in enumerate(sets)]
+    found = shingle_join._search(closest_only)(iter([pa.RecordBatch.from_pylist(rows)]))
+    assert [p for batch in found for p in batch.to_pylist()] == [{"a": 0, "b": 1}]
+
+
 def test_many_edits_of_one_text_make_few_candidates(spark, monkeypatch):
     """Each edited copy links to the original and hardly any to each other."""
     rng = np.random.default_rng(6)

@@ -184,14 +184,16 @@ def _read_parities(column: pa.ChunkedArray) -> list[np.ndarray]:
 
 
 def closest(a: np.ndarray, b: np.ndarray, distance: np.ndarray) -> np.ndarray:
-    """The numbers of the pairs that are the closest of either member."""
-    order = np.argsort(distance, kind="stable")
+    """The numbers of the pairs that are the closest of either member; of equally
+    close ones the same is taken wherever they meet."""
+    order = np.lexsort((np.maximum(a, b), np.minimum(a, b), distance))
     return np.unique(np.concatenate([order[np.unique(side[order], return_index=True)[1]] for side in (a, b)]))
 
 
 def _search(closest_only: bool):
     """Candidate pairs of each group of rows with the same token and parts; the
-    rows come sorted by these."""
+    rows come sorted by these.  Near copies meet under most of their tokens, but
+    a pair comes from the smallest only."""
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_groups(batches, ["token", "low", "high"]):
@@ -210,9 +212,12 @@ def _search(closest_only: bool):
                 found.append((left[likely], right[likely], distance[likely] / (n[left] + n[right])[likely]))
                 if closest_only:
                     left, right, distance = (np.concatenate(x) for x in zip(*found[-2:], strict=True))
-                    best = closest(left, right, distance)
+                    best = closest(row[left], row[right], distance)
                     found = [(left[best], right[best], distance[best])]
             left, right, _ = (np.concatenate(x) for x in zip(*found, strict=True))
+            token, tokens = table.column("token")[0].as_py(), [set(t) for t in table.column("tokens").to_pylist()]
+            first = np.array([min(tokens[i] & tokens[j]) == token for i, j in zip(left, right, strict=True)], bool)
+            left, right = left[first], right[first]
             a, b = np.minimum(row[left], row[right]), np.maximum(row[left], row[right])
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -278,7 +283,8 @@ def _candidates(block: DataFrame, groups: DataFrame, distinct: DataFrame, closes
     searched = spread.select("token", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "row", "component")
     searched = cut_lineage(searched, "searched_blocks")
     place = ["token", "low", "high"]
-    ordered = searched.join(_only(distinct, searched.select("row")), "row").repartition(*place).sortWithinPartitions(*place)
+    tokens = cut_lineage(searched.groupBy("row").agg(F.collect_set("token").alias("tokens")), "searched_rows")
+    ordered = searched.join(distinct.join(tokens, "row"), "row").repartition(*place).sortWithinPartitions(*place)
     return cut_lineage(map_texts(ordered, _search(closest_only), "a long, b long").distinct(), "candidates")
 
 
