@@ -115,6 +115,13 @@ def test_words_have_the_tokenizers_ids():
     assert [tokens.encode(t or "") for t in TEXTS] == [word_ids(t)[:-1].tobytes() for t in TEXTS]
 
 
+def test_plain_words_go_straight_to_the_model():
+    tokens = packing.WordTokens(os.path.join(FOLDER, "word_bpe_49k.json"))
+    tokens.tokenizer = None  # would fail if asked
+    text = "Plain words naïve straße ÿ zzyzxqwv"
+    assert tokens.encode(text) == word_ids(text)[:-1].tobytes()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     path = new_run_dir(spark, "token_test")

@@ -11,6 +11,8 @@ needs padding.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,6 +31,8 @@ END = 1
 SHARD_DOCUMENTS = 4_000
 #: Words whose tokens a worker remembers.
 CACHE_WORDS = 700_000
+#: Lower-case letters that Unicode normalisation leaves alone.
+LETTERS = re.compile("[a-zß-öø-ÿ]+")
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"
 K1, B = 1.2, 0.75
 
@@ -44,22 +48,32 @@ class WordTokens(dict):
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.in_model = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(ord("ß"), 256)}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.tokenizer.encode_special_tokens = True  # a word in lower case is none
         self.before: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         """Ids of a new word; letters and the marks behind them are encoded
-        apart, as the tokenizer does, since they recur in other words."""
+        apart, as the tokenizer does, since they recur in other words.  The
+        tokenizer has nothing to change or split in plain letters, so these go
+        straight to its model."""
         letters = word.rstrip(MARKS)
         if letters != word and letters.isalpha():
             ids = self[letters] + self[word[len(letters) :]]
         elif word in self.before:
             ids = self.before[word]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            if LETTERS.fullmatch(word):
+                found = [t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.in_model))]
+            else:
+                found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(self) >= CACHE_WORDS:
             self.before = dict(self)
             self.clear()
