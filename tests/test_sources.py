@@ -68,3 +68,15 @@ def test_replacing_a_part_leaves_the_others_alone(spark, tmp_path):
     assert sorted(map(tuple, table.read().select("zone", "n").collect())) == [("01", 5), ("01", 6), ("a b/c", 1)]
     assert sorted(r.n for r in table.read_folders(before).collect()) == [1, 2, 3]
     assert [r.n for r in table.read(["a b/c"]).collect()] == [1]
+
+
+def test_filter_on_a_stored_partition_reads_only_its_rows(spark):
+    from zonalytics.session import cut_lineage
+
+    from .test_plans import executed
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "n int, kind string")
+    stored = cut_lineage(rows, partition_by="kind").filter("kind = 'a'")
+    assert sorted(stored.collect()) == [(1, "a"), (3, "a")]
+    assert "kind" in executed(stored).split("PartitionFilters: [")[1].split("]")[0]
+    assert cut_lineage(rows.limit(0), partition_by="kind").collect() == []

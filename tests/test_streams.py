@@ -126,6 +126,24 @@ def test_consumer_retries_and_reuse(spark):
     assert consumer.answers().count() == 5
 
 
+@pytest.mark.parametrize("places, answered, events", [([(0, None)], 0, 0), ([(0, 1), (0, 1), (None, 2)], 4, 4), ([(0, 1), (0, 2)], 2, 2)])
+def test_requests_without_a_place_of_their_own(spark, tmp_path, places, answered, events):
+    """Records come with partition and offset; here these are made up to be missing or to repeat."""
+    from zonalytics.operators.membership import zone_memberships
+    from zonalytics.sources.buildings import typed_measures
+    from zonalytics.sources.zones import read_zones
+    from zonalytics.streaming.consumer import METRICS_TOPIC, RequestConsumer
+
+    from .test_zone_cases import ROWS, SCHEMA as BSCHEMA
+
+    zones = read_zones(spark)
+    consumer = RequestConsumer(spark, zone_memberships(typed_measures(spark.createDataFrame(ROWS, BSCHEMA)), zones), zones, str(tmp_path))
+    text = request(0, {"tipo": "Q1", "zona": "Z1"}, 0)
+    consumer.process(spark.createDataFrame([(p, o, T0, text) for p, o in places], SCHEMA), 0)
+    assert consumer.answers().count() == answered
+    assert topics.read_published(spark, consumer.events_root, METRICS_TOPIC).count() == events
+
+
 def test_attempts_that_never_completed_are_not_read(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1), ("a", 2)], "topic string, value int")
     topics.publish(rows, str(tmp_path), 0, ["a"])

stream_answer_requests: read a batch's requests fewer times

Symptom: Every batch read all its cacheable requests five times: twice to answer the misses, once for the answers, and once each for metric and counter events.
Evidence: Spark event logs of the live service, which runs this consumer, over 605,960 requests and 545,405 buildings show five scans of 594,998 rows after the batch was decoded.
Fix: Misses are stored apart, so answering them reads only them; attempts are computed once for both event topics; requests carry only the columns that answers need.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1502 -> 1342 s, shuffle 1.42 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 31.45 -> 12.04 GB, longest task 60 -> 48 s, peak JVM execution memory of a task 252 -> 352 MB; at 6 GB of input CPU 5162 -> 5256 s, shuffle 12.47 -> 9.05 GB, spill 0.58 -> 0.40 GB, read 188.69 -> 72.01 GB, longest task 104 -> 113 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 1225 -> 1373 s, shuffle 1.42 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 31.45 -> 12.04 GB, longest task 44 -> 49 s, peak JVM execution memory of a task 252 -> 352 MB.

@@ -71,13 +71,20 @@ def new_run_dir(spark: SparkSession, *parts: str) -> str:
     return output_dir(spark, *parts, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", partition_by: str | None = None) -> DataFrame:
     """Materialise ``df`` as a Parquet table under the shared folder and read
     it back, so later stages (and a lost executor) start from there instead
     of replaying the whole plan.  Unlike ``checkpoint()`` on an unpersisted
-    plan, the plan is computed once."""
+    plan, the plan is computed once.
+
+    With ``partition_by``, a column of few values, a filter on it reads only the
+    rows that it keeps."""
     spark = df.sparkSession
     path = new_run_dir(spark, "stages", name)
+    if partition_by:
+        df.write.partitionBy(partition_by).parquet(path)
+        # Without rows there are no files to take the columns from.
+        return spark.read.schema(df.schema).parquet(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,6 +43,9 @@ METRICS_TOPIC = "metrics-topic"
 COUNTERS_TOPIC = "counters"
 OUTPUT_COLUMNS = ("kafka_partition", "kafka_offset", "request_id", "request_key", "cache_status", "outcome", "attempts", "answer")
 RESULT_SCHEMA = "request_key string, computed_at timestamp, expires_at timestamp, answer string"
+# What answering a request takes; the texts of its record are only needed for failures.
+ANSWER_INPUT = ("kafka_partition", "kafka_offset", "kafka_ts", "origin_partition", "origin_offset", "attempt_ts", "request_id", "request_key",
+                "retry_count", "query_type", "zone_id", "zone_b_text", "conf_value", "bins_value", "valid")
 
 
 class RequestConsumer:
@@ -70,7 +73,8 @@ class RequestConsumer:
     def _stored(self) -> DataFrame:
         path = latest_snapshot(self.spark, self.results_root)
         if path is None:
-            return self.spark.createDataFrame([], RESULT_SCHEMA)
+            # With the limit Spark knows that there are none, and plans no joins with them.
+            return self.spark.createDataFrame([], RESULT_SCHEMA).limit(0)
         return self.spark.read.parquet(path)
 
     def _store(self, merged: DataFrame, batch_id: int) -> None:
@@ -80,8 +84,11 @@ class RequestConsumer:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         origin = J.parse(F.col("msg_value"))
         exact = lambda name: F.get_json_object("msg_value", f"$.origin.{name}").try_cast("bigint")
-        d = with_request_key(dead_letter_reason(decode_requests(batch, keep_raw=True))).select(
-            "*",
+        decoded = with_request_key(dead_letter_reason(decode_requests(batch, keep_raw=True)))
+        # A record's own text is kept where it goes to the dead letters as it came.
+        d = decoded.select(
+            *[c for c in decoded.columns if c not in ("msg_value", "conf_text", "bins_text")],
+            F.when(~_is_named(), F.col("msg_value")).alias("msg_value"),
             F.coalesce(J.integer(origin, "$.origin.partition"), F.col("kafka_partition")).alias("origin_partition"),
             F.coalesce(exact("offset"), F.col("kafka_offset")).alias("origin_offset"),
             F.coalesce(F.timestamp_micros(exact("micros")), F.col("kafka_ts")).alias("attempt_ts"),
@@ -93,7 +100,7 @@ class RequestConsumer:
 
     def _process(self, d: DataFrame, batch_id: int) -> None:
         picked_up = time.monotonic()
-        named = F.col("decoded") & F.col("tipo").isNotNull() & F.col("zona").isNotNull()
+        named = _is_named()
         valid, t = F.col("valid"), F.col("query_type")
         is_cacheable = named & valid & t.isin(*ANSWERED_TYPES)
         is_direct = named & valid & ~t.isin(*ANSWERED_TYPES)
@@ -121,14 +128,14 @@ class RequestConsumer:
                 "origin_partition", "origin_offset", "request_id", "request_key", F.lit("miss").alias("cache_status"),
                 F.lit("dead_letter").alias("outcome"), F.col("new_count").alias("attempts"),
                 F.lit(None).cast("string").alias("answer")))
-            attempts.append(failed.select("request_id", "query_type", "zone_id", "retry_count", "attempt_ts",
+            attempts.append(failed.select("request_id", "query_type", "retry_count", "attempt_ts",
                                           F.lit(False).alias("cache_hit"), F.lit(False).alias("backend_ok")))
 
         merged = None
         if sizes["c"]:
-            cacheable = d.filter(is_cacheable)
+            cacheable = d.filter(is_cacheable).select(*ANSWER_INPUT)
             stored = self._stored()
-            marked = cut_lineage(self._marks(cacheable, stored))
+            marked = cut_lineage(self._marks(cacheable, stored), partition_by="cache_status")
             misses = marked.filter(F.col("cache_status") == "miss")
             computed = answer_requests(misses.drop("cache_status", "reused_from"), None, self.zones, profile=self.profile)
             computed = cut_lineage(computed.select("request_key", "kafka_partition", "kafka_offset", "kafka_ts",
@@ -148,7 +155,7 @@ class RequestConsumer:
                       .withColumn("answer", F.coalesce("answer", "_batch", "_stored")))
             outputs.append(cached.select("origin_partition", "origin_offset", "request_id", "request_key", "cache_status",
                                          F.lit("answered").alias("outcome"), (count + 1).alias("attempts"), "answer"))
-            attempts.append(cached.select("request_id", "query_type", "zone_id", "retry_count", "attempt_ts",
+            attempts.append(cached.select("request_id", "query_type", "retry_count", "attempt_ts",
                                           (F.col("cache_status") == "hit").alias("cache_hit"), F.lit(True).alias("backend_ok")))
 
         if sizes["d"]:
@@ -159,7 +166,7 @@ class RequestConsumer:
             outputs.append(answered.select("origin_partition", "origin_offset", "request_id", "request_key",
                                            F.lit("miss").alias("cache_status"), F.lit("answered").alias("outcome"),
                                            (count + 1).alias("attempts"), "answer"))
-            attempts.append(direct.select("request_id", "query_type", "zone_id", "retry_count", "attempt_ts",
+            attempts.append(direct.select("request_id", "query_type", "retry_count", "attempt_ts",
                                           F.lit(False).alias("cache_hit"), F.lit(True).alias("backend_ok")))
 
         if routed:
@@ -172,14 +179,18 @@ class RequestConsumer:
             topics.publish(out, self.answers_root, batch_id, ["answers"])
         if attempts:
             # The attempts of a batch are done together, once their answers are written.
+            # Both topics are written from them.
             att = (_union(attempts).withColumn("retry_count", F.coalesce("retry_count", F.lit(0)))
-                   .withColumn("latency_s", F.lit(time.monotonic() - picked_up)))
+                   .withColumn("latency_s", F.lit(time.monotonic() - picked_up))).persist()
             metric_rows = AT.metric_events(att).select(F.lit(METRICS_TOPIC).alias("topic"), AT.metric_json().alias("value"))
             counter_rows = AT.counter_events(att).select(
                 F.lit(COUNTERS_TOPIC).alias("topic"),
                 F.to_json(F.struct(F.col("event").alias("evento"), F.col("latency_s").alias("latencia"))).alias("value"),
             )
-            self._publish(metric_rows.unionByName(counter_rows), "value", self.events_root, batch_id, [METRICS_TOPIC, COUNTERS_TOPIC])
+            try:
+                self._publish(metric_rows.unionByName(counter_rows), "value", self.events_root, batch_id, [METRICS_TOPIC, COUNTERS_TOPIC])
+            finally:
+                att.unpersist()
         # Last, as a replayed batch must find the results as they were.
         if merged is not None:
             self._store(merged, batch_id)
@@ -231,6 +242,11 @@ class RequestConsumer:
         return topics.read_published(self.spark, self.answers_root, "answers").select(*OUTPUT_COLUMNS)
 
 
+def _is_named() -> Column:
+    """Whether a record is an envelope that names a type and a zone."""
+    return F.col("decoded") & F.col("tipo").isNotNull() & F.col("zona").isNotNull()
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
