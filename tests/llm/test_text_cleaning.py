@@ -169,6 +169,20 @@ def test_many_edits_of_one_text_make_few_candidates(spark, monkeypatch):
     assert sum(c.count() for c in candidates) < 4000
 
 
+def test_documents_without_a_likely_partner_are_searched_once(spark, monkeypatch):
+    """All share a passage and so meet in blocks, but only two are near copies."""
+    rng = np.random.default_rng(8)
+    passage = made_up_words(rng, 60)
+    texts = [" ".join(passage + made_up_words(rng, 60)) for _ in range(12)]
+    texts.append(texts[3] + " more")
+    rows = [*enumerate(texts), (None, texts[5] + " words"), (20, None), (3, texts[3])]
+    searched, search = [], shingle_join._candidates
+    monkeypatch.setattr(shingle_join, "_candidates", lambda block, *a, **k: searched.append(block.select("row").distinct().count()) or search(block, *a, **k))
+    found = {(r.doc_id, r.component_id) for r in shingle_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(i, i) for i in range(12)} | {(12, 3), (None, 5), (20, 20)}
+    assert searched[0] > 4 and searched[1:] == [4, 4]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 7), (200, 201), (201, 200)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

Similar documents: search sets without a partner only once

Symptom: All three searches for near copies shuffled and compared nearly every document, though few have a near copy.
Evidence: Spark event logs over 256,410 documents show 208,444 rows in the first search and about as many in each later one, while only 18,937 documents are in any candidate pair.
Fix: Documents that the first search leaves without a likely partner can get none later, so the later searches leave them out; full sets are only joined for the pairs found.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 887 -> 826 s, shuffle 1.54 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.34 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 157 -> 157 MB; at 6 GB of input CPU 11033 -> 6538 s, shuffle 21.27 -> 15.06 GB, spill 0.00 -> 0.00 GB, read 24.63 -> 23.34 GB, longest task 306 -> 286 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 11270 -> 5281 s, shuffle 1.93 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.06 GB, longest task 333 -> 340 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -312,14 +312,19 @@ def link_similar(docs: DataFrame) -> DataFrame:
     near = cut_lineage(_likely(best, distinct), "near_pivots")
     pairs = near.unionByName(_candidates(block, near.select(F.col("a").alias("row"), F.col("b").alias("component")), distinct, closest_only=True))
 
-    # Only sets in some pair are needed in full, here and in the later searches.
-    needed = _only(texts.select("row", "text"), _ends(pairs)).dropDuplicates(["row"])
+    # A set in no pair by now has no partner that its parities allow, so the later
+    # searches can find none either: only the others go on, and are needed in full.
+    paired = cut_lineage(_ends(pairs).distinct(), "paired_rows")
+    needed = texts.select("row", "text").join(paired, "row", "left_semi").dropDuplicates(["row"])
     sets = cut_lineage(map_texts(needed, _full_sets, "row long, shingles array<long>"), "shingle_sets")
     links = cut_lineage(_linked(pairs, sets), "links")
     groups = connected_components(links)
+    block = cut_lineage(block.join(paired, "row", "left_semi"), "paired_blocks")
+    distinct = cut_lineage(distinct.join(paired, "row", "left_semi"), "paired_sets")
     # Once more by closest partners, as groups that link do so by many pairs.
     for closest_only in (True, False):
-        more = cut_lineage(_linked(_candidates(block, groups.withColumnRenamed("id", "row"), distinct, closest_only), sets), "links")
+        found = _candidates(block, groups.withColumnRenamed("id", "row"), distinct, closest_only)
+        more = cut_lineage(_linked(found, _only(sets, _ends(found))), "links")
         groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
     whole_groups = groups.withColumnRenamed("id", "first")
     found = members.join(whole_groups, "first", "left").select("row", F.coalesce("component", "first").alias("component"))
